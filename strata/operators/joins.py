@@ -52,5 +52,6 @@ def enrich_orders(silver_orders: DataFrame, customers: DataFrame,
 def orders_without_customer(silver_orders: DataFrame, customers: DataFrame,
                             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Silver orders whose customer id matches no lookup row exactly."""
-    return lookup_join(silver_orders.select("order_id", "customer_id", "order_date", "amount", "status"),
-                       customers.select("customer_id"), ["customer_id"], "left_anti", max_broadcast_rows)
+    cols = ["order_id", "customer_id", "order_date", "amount", "status"]
+    return lookup_join(silver_orders.select(*cols), customers.select("customer_id"), ["customer_id"],
+                       "left_anti", max_broadcast_rows).select(*cols)
