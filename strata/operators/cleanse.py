@@ -43,9 +43,10 @@ def normalise_orders(raw: DataFrame) -> DataFrame:
 
 
 def valid_order(order_id: Column, customer_id: Column, amount: Column) -> Column:
-    """Row filter of silver orders on normalised columns: keyed, with a finite positive amount."""
-    return (_present(order_id) & _present(customer_id) & amount.isNotNull()
-            & ~F.isnan(amount) & (amount > F.lit(0.0)) & (amount < F.lit(float("inf"))))
+    """Row filter of silver orders on normalised columns: keyed, with a finite positive
+    amount. NaN sorts above infinity in Spark, so the upper bound also rejects it."""
+    return (_present(order_id) & _present(customer_id)
+            & F.coalesce((amount > F.lit(0.0)) & (amount < F.lit(float("inf"))), F.lit(False)))
 
 
 def keep_valid_orders(orders: DataFrame) -> DataFrame:
@@ -55,8 +56,15 @@ def keep_valid_orders(orders: DataFrame) -> DataFrame:
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    """Normalise and filter raw orders; every surviving version of each order is kept."""
-    return keep_valid_orders(normalise_orders(raw))
+    """Normalise and filter raw orders; every surviving version of each order is kept.
+
+    The row filter is computed once as a column next to the parsed values, so each
+    pattern match runs once per row even after the filter is pushed below the
+    projection.
+    """
+    norm = normalise_orders(raw)
+    flagged = norm.withColumn("__ok", valid_order(F.col("order_id"), F.col("customer_id"), F.col("amount")))
+    return flagged.filter(F.col("__ok")).drop("__ok")
 
 
 def normalise_events(raw: DataFrame) -> DataFrame:

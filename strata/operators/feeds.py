@@ -23,7 +23,7 @@ def _late(feed: str, rows: DataFrame, landed: str, delay_micros, late_hours: int
             .groupBy("feed", "landing_date")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("__d") > F.lit(late_hours * MICROS_PER_HOUR)).alias("late_rows"),
-                 F.call_function("div", F.max("__d"), F.lit(MICROS_PER_HOUR)).alias("max_delay_hours")))
+                 F.floor(F.max("__d") / F.lit(MICROS_PER_HOUR)).cast("long").alias("max_delay_hours")))
 
 
 def late_arrivals(order_feed: DataFrame, event_feed: DataFrame, landed: str = "landed_at",

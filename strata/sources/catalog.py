@@ -8,6 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer input splits
+    than cores (a single small file or row group), so that per-row parsing runs in
+    parallel. Large inputs already have many splits and are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Catalog:
     """Tables of one environment, read lazily from ``root``."""
 
@@ -19,7 +29,7 @@ class Catalog:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return spread(self.spark.read.parquet(self.path(name)))
 
     # The shop's raw inputs.
     def order_feed(self) -> DataFrame:

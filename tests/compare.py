@@ -15,9 +15,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -31,8 +31,24 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    return float(f"{x:.5g}") if isinstance(x, float) else x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def rows_of_spark(df, ignore=RUN_TIME_COLUMNS):
@@ -52,5 +68,5 @@ def assert_same(df, con, sql, ignore=RUN_TIME_COLUMNS):
     dcols, drows = rows_of_duck(con, sql, ignore)
     assert scols == dcols, (scols, dcols)
     assert len(srows) == len(drows), (len(srows), len(drows))
-    diffs = [(a, b) for a, b in zip(srows, drows) if a != b]
+    diffs = [(a, b) for a, b in zip(srows, drows) if not _close(a, b)]
     assert not diffs, diffs[:5]
