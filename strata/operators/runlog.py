@@ -91,19 +91,24 @@ def outcomes_frame(spark: SparkSession, outcomes: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(rows, OUTCOME_TYPE)
 
 
-def append_audit_records(log: DataFrame, outcomes: DataFrame, created_at=None) -> DataFrame:
+def append_audit_records(log: DataFrame | None, outcomes: DataFrame, created_at=None,
+                         base_id: int | None = None) -> DataFrame:
     """New audit rows for ``outcomes`` with ids continuing the log: greater than every
     existing id and rising in the order the outcomes are given. The log's greatest id is
-    a scalar subquery; the outcomes (one per stage run) are numbered by a window.
+    ``base_id`` when given, else a scalar subquery over ``log``; the outcomes (one per
+    stage run) are numbered by a window.
 
     Returns only the new rows; append them to the stored log with
     :func:`strata.sources.files.append_table`.
     """
-    base = log.select(F.coalesce(F.max("log_id"), F.lit(0)).alias("__base"))
+    if base_id is not None:
+        base = F.lit(int(base_id)).cast("long")
+    else:
+        base = log.select(F.coalesce(F.max("log_id"), F.lit(0)).cast("long")).scalar()
     ordered = outcomes.withColumn("__pos", F.monotonically_increasing_id())
     w = Window.orderBy("__pos")
     numbered = ordered.withColumn("__seq", F.row_number().over(w))
     stamp = created_at if created_at is not None else F.current_timestamp()
-    return (numbered.withColumn("log_id", F.col("__seq").cast("long") + base.scalar())
+    return (numbered.withColumn("log_id", F.col("__seq").cast("long") + base)
             .withColumn("created_at", stamp)
             .select(*AUDIT_COLUMNS))
