@@ -89,3 +89,11 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Rows per feed and landing day that arrived late against their business time."""
     cat = Catalog(spark, root)
     return feeds.late_arrivals(cat.order_feed(), cat.event_feed())
+
+
+def quarantine_events(spark: SparkSession, root: str) -> DataFrame:
+    """Raw event rows silver drops or holds back, with the first reason."""
+    from strata.operators.cleanse import quarantine_events as _q
+    feed = Catalog(spark, root).event_feed()
+    return _q(feed).select("event_id", "user_id", "event_type", "page_url", "event_timestamp", "session_id",
+                           "source_file", "landed_at", "reason")

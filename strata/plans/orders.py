@@ -93,3 +93,9 @@ def pruned_history(spark: SparkSession, root: str, now=DEFAULT_NOW, retention_ho
     """Cleaned order versions kept by the retention rule at ``now``."""
     versions = history.cleaned_versions(Catalog(spark, root).order_feed(), INGESTED_AT)
     return history.prune_history(versions, INGESTED_AT, now, retention_hours)
+
+
+def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order rows silver drops or holds back, with the first reason."""
+    from strata.operators.cleanse import quarantine_orders as _q
+    return _q(Catalog(spark, root).order_feed())

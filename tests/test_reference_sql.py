@@ -51,6 +51,8 @@ REPORTS = {
     "run_health": operations.run_health,
     "failure_causes": operations.failure_causes,
     "resume_from_log": operations.resume_from_log,
+    "quarantine_orders": orders.quarantine_orders,
+    "quarantine_events": events.quarantine_events,
 }
 
 
