@@ -97,3 +97,9 @@ def quarantine_events(spark: SparkSession, root: str) -> DataFrame:
     feed = Catalog(spark, root).event_feed()
     return _q(feed).select("event_id", "user_id", "event_type", "page_url", "event_timestamp", "session_id",
                            "source_file", "landed_at", "reason")
+
+
+def page_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of site pages over observed page-to-page transitions."""
+    from strata.operators.graph import pagerank
+    return pagerank(sessions.page_transitions(silver_events(spark, root)))
