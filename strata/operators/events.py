@@ -26,7 +26,7 @@ def daily_active_users(silver_events: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(silver_events: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 1000) -> DataFrame:
+                              exact_below: int = 200) -> DataFrame:
     """Per UTC event date: HyperLogLog++ estimate of distinct users and the exact event
     count, in one aggregation without a per-user shuffle.
 
