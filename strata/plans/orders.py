@@ -99,3 +99,28 @@ def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
     """Raw order rows silver drops or holds back, with the first reason."""
     from strata.operators.cleanse import quarantine_orders as _q
     return _q(Catalog(spark, root).order_feed())
+
+
+def incremental_daily_sales(spark: SparkSession, root: str, t0=DEFAULT_WINDOW[0], t1=DEFAULT_WINDOW[1],
+                            run_ts: str = "2026-01-31 01:00:00") -> DataFrame:
+    """Daily sales refreshed for the landing window ``[t0, t1)``: silver is upserted with
+    the window's orders, only the days those orders touch (their old and new order dates)
+    are recomputed, and the results are upserted into the earlier daily sales without
+    deleting any day."""
+    from strata.operators.cleanse import clean_orders, silver_orders_rows
+    from strata.operators.serving import upsert_measures
+    from strata.operators.upsert import upsert_by_key
+    feed = Catalog(spark, root).order_feed()
+    lo, hi = F.lit(t0).cast("timestamp"), F.lit(t1).cast("timestamp")
+    before_rows = silver_orders_rows(feed.filter(F.col(INGESTED_AT) < lo), INGESTED_AT)
+    window = feed.filter((F.col(INGESTED_AT) >= lo) & (F.col(INGESTED_AT) < hi))
+    after_rows = upsert_by_key(before_rows, silver_orders_rows(window, INGESTED_AT), ["order_id"])
+    ids = clean_orders(window.select(*before_rows.columns[:6], INGESTED_AT)).select("order_id").distinct()
+    touched = (before_rows.join(ids, "order_id", "left_semi").select("order_date")
+               .union(after_rows.join(ids, "order_id", "left_semi").select("order_date"))
+               .filter(F.col("order_date").isNotNull()).distinct())
+    # Touched days are bounded by the calendar, so they are broadcast to pick rows.
+    recomputed = marts.daily_sales(after_rows.join(F.broadcast(touched), "order_date", "left_semi"))
+    measures = ["total_orders", "total_revenue", "avg_order_value", "max_order_value", "unique_customers"]
+    return upsert_measures(marts.daily_sales(before_rows), recomputed, "sales_date", measures, marts.GOLD_TS,
+                           F.lit(run_ts).cast("timestamp"))

@@ -33,3 +33,16 @@ def test_interleave_places_bits_alternately(spark):
     df = spark.createDataFrame([(0b11, 0b00), (0b00, 0b11), (0b10, 0b01)], "a int, b int")
     got = [r[0] for r in df.select(interleave(F.col("a"), F.col("b"), 2)).collect()]
     assert got == [0b1010, 0b0101, 0b1001]
+
+
+def test_incremental_daily_sales_equals_full_build_after_last_landing(spark, sf0001):
+    from strata.operators import marts
+    from strata.plans import orders
+    from strata.plans.silver import silver_orders
+    got = orders.incremental_daily_sales(spark, sf0001, "2025-12-01 00:00:00", "2100-01-01 00:00:00")
+    full = marts.daily_sales(silver_orders(spark, sf0001))
+    cols = ["sales_date", "total_orders", "total_revenue", "avg_order_value", "max_order_value", "unique_customers"]
+    # With nothing deleted, every day of the full build appears with the same measures;
+    # a day that lost its last completed order may linger from before.
+    missing = full.select(*cols).exceptAll(got.select(*cols))
+    assert missing.count() == 0
