@@ -94,33 +94,75 @@ def session_funnel(silver_events: DataFrame, steps: list[str] | None = None) ->
                        F.when(step1 > 0, F.col("sessions") / step1).alias("conversion"))
 
 
-def page_transitions(silver_events: DataFrame) -> DataFrame:
+def _bucket(ts, bucket_seconds: int):
+    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+
+
+def page_transitions(silver_events: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """How often visitors move from one page to the next within a session.
 
     Events of a session are ordered by time then event id; each is paired with the next.
     One row per (from_page, to_page): transitions and distinct sessions having the pair.
+
+    Skew-safe: the ordering window runs per (session, time bucket), so even one session
+    holding a large share of all events is split over many tasks. The pair that crosses
+    from one bucket to the next is found on a per-bucket table (first and last event of
+    each bucket, one row per session and bucket) and added to the in-bucket pairs.
     """
-    ev = silver_events.filter(F.col("event_timestamp").isNotNull() & F.col("page_url").isNotNull())
-    w = Window.partitionBy("session_id").orderBy("event_timestamp", "event_id")
-    pairs = (ev.select("session_id", F.col("page_url").alias("from_page"),
-                       F.lead("page_url").over(w).alias("to_page"))
+    ev = (silver_events.filter(F.col("event_timestamp").isNotNull() & F.col("page_url").isNotNull())
+          .select("session_id", "event_id", "page_url", "event_timestamp",
+                  _bucket(F.col("event_timestamp"), bucket_seconds).alias("__b")))
+    w = Window.partitionBy("session_id", "__b").orderBy("event_timestamp", "event_id")
+    inner = (ev.select("session_id", F.col("page_url").alias("from_page"), F.lead("page_url").over(w).alias("to_page"))
              .filter(F.col("to_page").isNotNull()))
+    ends = ev.groupBy("session_id", "__b").agg(
+        F.min(F.struct("event_timestamp", "event_id", "page_url")).alias("__first"),
+        F.max(F.struct("event_timestamp", "event_id", "page_url")).alias("__last"))
+    bw = Window.partitionBy("session_id").orderBy("__b")
+    across = (ends.select("session_id", F.col("__last.page_url").alias("from_page"),
+                          F.lead(F.col("__first.page_url")).over(bw).alias("to_page"))
+              .filter(F.col("to_page").isNotNull()))
+    pairs = inner.unionByName(across)
     return pairs.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions"),
                                                      F.count_distinct("session_id").alias("sessions"))
 
 
-def sessionize_by_gap(silver_events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def sessionize_by_gap(silver_events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """Sessions rebuilt from event time alone: per user, a new session starts at the
     first event and after every silence longer than ``gap_seconds`` (exactly the gap
-    continues). One row per derived session with its bounds, events, and the number of
-    distinct given session ids inside.
+    continues; equal times stay together). One row per derived session with its bounds,
+    events, and the number of distinct given session ids inside.
+
+    Skew-safe: gaps and session numbers are computed per (user, time bucket) and then
+    stitched across buckets on a per-bucket table (a segmented prefix sum), so a user
+    with a large share of all events, such as a crawler, is spread over many tasks.
     """
-    ev = _timed(silver_events).select("user_id", "session_id", "event_timestamp")
-    w = Window.partitionBy("user_id").orderBy("event_timestamp")
+    gap = F.lit(gap_seconds * 1_000_000)
+    ev = (_timed(silver_events).select("user_id", "session_id", "event_timestamp",
+                                       _bucket(F.col("event_timestamp"), bucket_seconds).alias("__b")))
+    w = Window.partitionBy("user_id", "__b").orderBy("event_timestamp")
     prev = F.lag("event_timestamp").over(w)
-    gap = F.unix_micros("event_timestamp") - F.unix_micros(prev)
-    flagged = ev.withColumn("__new", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
-    numbered = flagged.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    flagged = ev.withColumn("__prev", prev)
+    # Per bucket: first and last event time (to find gaps across buckets).
+    per_bucket = flagged.groupBy("user_id", "__b").agg(F.min("event_timestamp").alias("__min"),
+                                                       F.max("event_timestamp").alias("__max"),
+                                                       F.count_if(F.col("__prev").isNotNull() & (
+                                                           F.unix_micros("event_timestamp") - F.unix_micros("__prev")
+                                                           > gap)).alias("__inner_new"))
+    bw = Window.partitionBy("user_id").orderBy("__b")
+    prev_max = F.lag("__max").over(bw)
+    starts_new = prev_max.isNull() | (F.unix_micros("__min") - F.unix_micros(prev_max) > gap)
+    buckets = (per_bucket.withColumn("__first_new", F.when(starts_new, 1).otherwise(0))
+               .withColumn("__count", F.col("__first_new") + F.col("__inner_new")))
+    buckets = buckets.withColumn(
+        "__offset", F.coalesce(F.sum("__count").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = flagged.join(buckets.select("user_id", "__b", "__first_new", "__offset"), ["user_id", "__b"])
+    is_new = F.when(F.col("__prev").isNull(), F.col("__first_new")).when(
+        F.unix_micros("event_timestamp") - F.unix_micros("__prev") > gap, 1).otherwise(0)
+    # A range frame counts every event tied with the current one, so the numbering does
+    # not depend on how ties are ordered between the two window evaluations.
+    numbered = joined.withColumn("__new", is_new).withColumn(
+        "__sid", F.col("__offset") + F.sum("__new").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     return (numbered.groupBy("user_id", "__sid")
             .agg(F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("source_sessions"))
