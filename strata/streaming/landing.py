@@ -63,7 +63,7 @@ def stream_orders_source(spark: SparkSession, landing_root: str, raw_path: str =
     return _lineage(src, landing_root)
 
 
-def orders_upsert_batch(spark: SparkSession, table_root: str):
+def orders_upsert_batch(spark: SparkSession, table_root: str, daily_root: str | None = None):
     """A ``foreachBatch`` writer that upserts cleaned orders by ``order_id``.
 
     Each batch is cleaned and reduced to the latest version per order, merged with the
@@ -83,9 +83,39 @@ def orders_upsert_batch(spark: SparkSession, table_root: str):
         else:
             merged = latest
         merged.repartition("order_date").write.partitionBy("order_date").parquet(out)
+        if daily_root is not None:
+            refresh_daily_sales(spark, daily_root, batch_id, previous, out, latest.select("order_id"))
     return write
 
 
+def refresh_daily_sales(spark: SparkSession, daily_root: str, batch_id: int, previous: str | None,
+                        current: str, batch_ids: DataFrame) -> None:
+    """Recompute the days a batch touched (the old and new order dates of its orders)
+    from the current silver version and upsert them into the daily table, no deletes.
+
+    Touched days are bounded by the calendar, so they are broadcast to select rows.
+    """
+    from strata.operators import marts
+    from strata.operators.serving import upsert_measures
+    out = f"{daily_root.rstrip('/')}/v={batch_id:012d}"
+    if table_exists(spark, out):
+        return
+    now = read_table(spark, current)
+    days = now.join(batch_ids, "order_id", "left_semi").select("order_date")
+    if previous is not None:
+        days = days.union(read_table(spark, previous).join(batch_ids, "order_id", "left_semi").select("order_date"))
+    days = days.filter(F.col("order_date").isNotNull()).distinct()
+    fresh = marts.daily_sales(now.join(F.broadcast(days), "order_date", "left_semi"))
+    measures = ["total_orders", "total_revenue", "avg_order_value", "max_order_value", "unique_customers"]
+    old_daily = _latest_version(spark, daily_root, batch_id)
+    if old_daily is not None:
+        table = upsert_measures(read_table(spark, old_daily), fresh, "sales_date", measures, marts.GOLD_TS,
+                                F.current_timestamp())
+    else:
+        table = fresh
+    table.write.parquet(out)
+
+
 def _latest_version(spark: SparkSession, table_root: str, before: int) -> str | None:
     """The newest complete version folder older than batch ``before``, if any."""
     for b in range(before - 1, -1, -1):
@@ -96,15 +126,18 @@ def _latest_version(spark: SparkSession, table_root: str, before: int) -> str |
 
 
 def stream_orders_upsert(spark: SparkSession, landing_root: str, table_root: str, checkpoint: str,
-                         raw_path: str = "landing/orders") -> StreamingQuery:
-    """Upsert arriving order files into silver orders by ``order_id`` (latest landed wins)."""
-    stream = stream_orders_source(spark, landing_root, raw_path)
+                         raw_path: str = "landing/orders", daily_root: str | None = None,
+                         max_files_per_trigger: int = 1000) -> StreamingQuery:
+    """Upsert arriving order files into silver orders by ``order_id`` (latest landed
+    wins); with ``daily_root``, also keep daily sales current for the days each batch
+    touches."""
+    stream = stream_orders_source(spark, landing_root, raw_path, max_files_per_trigger)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(orders_upsert_batch(spark, table_root)).trigger(availableNow=True).start())
+            .foreachBatch(orders_upsert_batch(spark, table_root, daily_root)).trigger(availableNow=True).start())
 
 
 def current_orders(spark: SparkSession, table_root: str) -> DataFrame:
-    """The newest version of the streamed silver orders table."""
+    """The newest version of a versioned table written by the streaming jobs."""
     versions = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet").load(table_root)
                 .select(F.regexp_extract("path", r"/v=(\d+)/", 1).alias("v")).distinct()
