@@ -70,3 +70,8 @@ def test_every_reference_query_is_checked():
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_matches_reference_sql(name, spark, sf001, duck):
     assert_same(REPORTS[name](spark, sf001), duck, load(name))
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_matches_reference_sql_on_odd_rows(name, spark, odd, duck_odd):
+    assert_same(REPORTS[name](spark, odd), duck_odd, load(name))
