@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.sources.workspace import shared_dir
 
 
-def pagerank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+def pagerank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 300) -> DataFrame:
     """Ranks of all pages occurring in ``transitions`` (from_page, to_page, transitions),
     self-transitions excluded; ranks sum to 1."""
     spark = transitions.sparkSession
@@ -35,18 +35,21 @@ def pagerank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         edges.unpersist()
         return spark.createDataFrame([], "page_url string, rank double")
     ranks = nodes.select("page", "has_out", F.lit(1.0 / v).alias("rank"))
+    dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         new = (ranks.join(contrib.withColumnRenamed("dst", "page"), "page", "left")
                .select("page", "has_out", "rank",
                        (F.lit((1 - damping) / v) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / v)))
-                       .alias("new_rank")))
-        new = new.checkpoint()
-        change = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("rank"))).first()[0]
+                       .alias("new_rank"))).checkpoint()
+        # One pass gives both the convergence measure and next round's dangling mass.
+        stats = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("rank")).alias("change"),
+                        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("new_rank"))), F.lit(0.0)).alias("dangling")
+                        ).first()
         ranks = new.select("page", "has_out", F.col("new_rank").alias("rank"))
-        if change is None or change < tol:
+        dangling = stats["dangling"]
+        if stats["change"] is None or stats["change"] < tol:
             break
     edges.unpersist()
     return ranks.select(F.col("page").alias("page_url"), "rank")

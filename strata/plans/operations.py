@@ -15,7 +15,7 @@ EVENT_EXPECTED = ["event_id", "user_id", "event_type", "page_url", "event_timest
                   "device", "Event_Type"]
 TABLE_LAYERS = [("order_feed", "raw"), ("event_feed", "raw"), ("customer_ref", "reference"),
                 ("source_specs", "reference"), ("served_daily_sales", "serving"), ("run_log", "audit")]
-DEFAULT_RUN_TS = "2026-01-31 01:00:00"
+DEFAULT_RUN_TS = "2026-01-31T01:00:00Z"
 
 
 def check_nulls(spark: SparkSession, root: str) -> DataFrame:

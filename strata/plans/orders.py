@@ -13,9 +13,9 @@ from strata.sources.catalog import Catalog
 
 # Default moments for the time-travel reports: the middle of the feed's history and a
 # one-week landing window near its end.
-DEFAULT_AS_OF = "2025-06-30 23:59:59"
-DEFAULT_WINDOW = ("2025-12-01 00:00:00", "2025-12-08 00:00:00")
-DEFAULT_NOW = "2025-12-31 00:00:00"
+DEFAULT_AS_OF = "2025-06-30T23:59:59Z"
+DEFAULT_WINDOW = ("2025-12-01T00:00:00Z", "2025-12-08T00:00:00Z")
+DEFAULT_NOW = "2025-12-31T00:00:00Z"
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +102,7 @@ def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_daily_sales(spark: SparkSession, root: str, t0=DEFAULT_WINDOW[0], t1=DEFAULT_WINDOW[1],
-                            run_ts: str = "2026-01-31 01:00:00") -> DataFrame:
+                            run_ts: str = "2026-01-31T01:00:00Z") -> DataFrame:
     """Daily sales refreshed for the landing window ``[t0, t1)``: silver is upserted with
     the window's orders, only the days those orders touch (their old and new order dates)
     are recomputed, and the results are upserted into the earlier daily sales without

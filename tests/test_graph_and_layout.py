@@ -39,7 +39,7 @@ def test_incremental_daily_sales_equals_full_build_after_last_landing(spark, sf0
     from strata.operators import marts
     from strata.plans import orders
     from strata.plans.silver import silver_orders
-    got = orders.incremental_daily_sales(spark, sf0001, "2025-12-01 00:00:00", "2100-01-01 00:00:00")
+    got = orders.incremental_daily_sales(spark, sf0001, "2025-12-01T00:00:00Z", "2100-01-01T00:00:00Z")
     full = marts.daily_sales(silver_orders(spark, sf0001))
     cols = ["sales_date", "total_orders", "total_revenue", "avg_order_value", "max_order_value", "unique_customers"]
     # With nothing deleted, every day of the full build appears with the same measures;
