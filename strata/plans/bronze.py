@@ -10,14 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions import utc_date
-from strata.operators.quality import row_count_gate, row_count_report
+from strata.operators.quality import row_count_gate, row_count_report_from_counts
 from strata.sources.files import (append_table, csv_options, json_options, list_files, read_landed,
-                                  read_table, table_exists, text_schema)
+                                  read_landed_folder, read_table, table_exists, text_schema)
 
 ORDER_FILE_COLUMNS = ["order_id", "customer_id", "order_date", "product_name", "amount", "status"]
 BRONZE_ORDER_COLUMNS = ORDER_FILE_COLUMNS + ["_ingestion_timestamp", "_source_file", "_layer"]
@@ -53,23 +54,53 @@ def new_files(spark: SparkSession, landing_root: str, raw_path: str, bronze_path
     return [r["path"] for r in files.orderBy("modified", "path").collect()]
 
 
+def new_files_with_times(spark: SparkSession, landing_root: str, raw_path: str, bronze_path: str,
+                         glob: str = "*", until=None) -> tuple[list[str], dt.datetime | None]:
+    """As :func:`new_files`, plus the earliest modification time among them."""
+    files = list_files(spark, landing_root, raw_path, glob)
+    if until is not None:
+        files = files.filter(F.col("modified") <= F.lit(until))
+    if table_exists(spark, bronze_path):
+        landed = read_table(spark, bronze_path).select(F.col("_source_file").alias("path")).distinct()
+        files = files.join(landed, "path", "left_anti")
+    rows = files.orderBy("modified", "path").collect()
+    return [r["path"] for r in rows], (rows[0]["modified"] if rows else None)
+
+
 def land_files(spark: SparkSession, landing_root: str, paths: list[str], bronze_path: str,
                source_format: str, options: dict, schema: StructType | None = None,
-               partition_by_ingestion_date: bool = True, tolerance: float = 0.01) -> LandingResult:
-    """Append the given landed files to bronze with lineage and check the row counts."""
+               partition_by_ingestion_date: bool = True, tolerance: float = 0.01,
+               folder: tuple[str, str, dt.datetime | None] | None = None) -> LandingResult:
+    """Append the given landed files to bronze with lineage and check the row counts.
+
+    With ``folder = (raw_path, glob, earliest_modified)`` the files are read through a
+    pruned folder scan instead of one path at a time.
+    """
     if not paths:
         return LandingResult(0, 0, 0, None)
-    batch = read_landed(spark, landing_root, paths, source_format, options, schema)
+    if folder is not None:
+        raw_path, glob, earliest = folder
+        after = earliest - dt.timedelta(seconds=1) if earliest is not None else None
+        batch = read_landed_folder(spark, landing_root, raw_path, glob, paths, after, source_format, options, schema)
+    else:
+        batch = read_landed(spark, landing_root, paths, source_format, options, schema)
     partition_by = []
     if partition_by_ingestion_date:
         batch = batch.withColumn(INGESTION_DATE, utc_date(F.col("_ingestion_timestamp")))
         partition_by = [INGESTION_DATE]
-    expected = batch.select("_source_file")
-    append_table(spark, batch, bronze_path, partition_by)
+    # The batch is kept (memory, spilling to disk) so that counting the rows read does not
+    # open every landed file a second time.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        expected = batch.groupBy("_source_file").agg(F.count(F.lit(1)).alias("expected_count")).collect()
+        append_table(spark, batch, bronze_path, partition_by)
+    finally:
+        batch.unpersist()
+    # One row per landed file: bounded by the batch's file list, which the driver holds.
+    expected_df = spark.createDataFrame([(r[0], r[1]) for r in expected], "_source_file string, expected_count long")
     stored = read_table(spark, bronze_path).select("_source_file") \
-        .join(F.broadcast(spark.createDataFrame([(p,) for p in paths], "_source_file string")), "_source_file",
-              "left_semi")
-    report = row_count_report(expected, stored, ["_source_file"], tolerance).cache()
+        .join(F.broadcast(expected_df.select("_source_file")), "_source_file", "left_semi")
+    report = row_count_report_from_counts(expected_df, stored, ["_source_file"], tolerance).cache()
     totals = report.agg(F.sum("expected_count").alias("r"), F.sum("actual_count").alias("w")).first()
     row_count_gate(report)
     return LandingResult(len(paths), int(totals["r"] or 0), int(totals["w"] or 0), report)
@@ -78,18 +109,30 @@ def land_files(spark: SparkSession, landing_root: str, paths: list[str], bronze_
 def land_orders(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/orders",
                 until=None) -> LandingResult:
     """Land new order CSV files (header row, every column as text) into bronze."""
-    paths = new_files(spark, landing_root, raw_path, bronze_path, "*.csv", until)
+    paths, earliest = new_files_with_times(spark, landing_root, raw_path, bronze_path, "*.csv", until)
     return land_files(spark, landing_root, paths, bronze_path, "csv", csv_options(True),
-                      text_schema(ORDER_FILE_COLUMNS))
+                      text_schema(ORDER_FILE_COLUMNS), folder=(raw_path, "*.csv", earliest))
+
 
+# Record schema of the event files: every field the feed has carried so far. Files from
+# before a field existed read it as NULL.
+EVENT_RECORD_SCHEMA = StructType([
+    StructField(n, StringType(), True)
+    for n in ["event_id", "user_id", "event_type", "page_url", "event_timestamp", "session_id", "app_version"]
+] + [StructField("context", StructType([StructField("locale", StringType(), True),
+                                        StructField("referrer", StringType(), True)]), True)])
 
 def land_events(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/events",
-                until=None, schema: StructType | None = None) -> LandingResult:
-    """Land new event JSON files (one array of objects per file) into bronze; fields
-    first seen in this batch widen the table."""
-    paths = new_files(spark, landing_root, raw_path, bronze_path, "*.json", until)
+                until=None, schema=EVENT_RECORD_SCHEMA) -> LandingResult:
+    """Land new event JSON files (one array of objects per file) into bronze.
+
+    By default the files are read with the declared record schema (inferring a schema
+    over many small multi-line JSON files costs a full extra pass); pass ``schema=None``
+    to infer it from the batch, in which case fields first seen in a batch widen the
+    table."""
+    paths, earliest = new_files_with_times(spark, landing_root, raw_path, bronze_path, "*.json", until)
     return land_files(spark, landing_root, paths, bronze_path, "json", json_options(True), schema,
-                      partition_by_ingestion_date=False)
+                      partition_by_ingestion_date=False, folder=(raw_path, "*.json", earliest))
 
 
 def bronze_rows(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:

@@ -47,9 +47,11 @@ def ingest_from_specs(spark: SparkSession, specs: DataFrame, landing_root: str,
         if not _folder_exists(spark, folder):
             out.append((spec["entity"], 0, 0))
             continue
-        paths = bronze.new_files(spark, landing_root, spec["raw_path"], target, _GLOBS.get(fmt, "*"))
+        glob = _GLOBS.get(fmt, "*")
+        paths, earliest = bronze.new_files_with_times(spark, landing_root, spec["raw_path"], target, glob)
         result = bronze.land_files(spark, landing_root, paths, target, fmt, spec_options(spec),
-                                   partition_by_ingestion_date=False, tolerance=tolerance)
+                                   partition_by_ingestion_date=False, tolerance=tolerance,
+                                   folder=(spec["raw_path"], glob, earliest))
         out.append((spec["entity"], result.rows_read, result.files))
     return spark.createDataFrame(out, LANDED_TYPE)
 

@@ -56,6 +56,33 @@ def read_landed(spark: SparkSession, root: str, paths: Sequence[str], source_for
     })
 
 
+def read_landed_folder(spark: SparkSession, root: str, sub_path: str, glob: str, paths: Sequence[str],
+                       modified_after, source_format: str, options: dict | None = None,
+                       schema: StructType | None = None) -> DataFrame:
+    """Read exactly the landed files ``paths`` (relative to ``root``) under ``sub_path``.
+
+    The folder is read recursively with files older than ``modified_after`` skipped at
+    listing time, and the rows are then restricted to ``paths`` by a semi-join on the
+    file path (a broadcast of the batch's file list). This avoids handing Spark
+    thousands of individual paths, each of which it would list separately.
+    """
+    base = root.rstrip("/")
+    reader = (spark.read.format(source_format).options(**(options or {}))
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
+    if modified_after is not None:
+        reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(f"{base}/{sub_path.strip('/')}")
+    wanted = spark.createDataFrame([(p,) for p in paths], "_source_file string")
+    return df.withColumns({
+        "_ingestion_timestamp": F.col("_metadata.file_modification_time"),
+        "_source_file": _relative(F.col("_metadata.file_path"), base + "/"),
+        "_layer": F.lit("bronze"),
+    }).join(F.broadcast(wanted), "_source_file", "left_semi").select(
+        *[c for c in df.columns], "_ingestion_timestamp", "_source_file", "_layer")
+
+
 def text_schema(columns: Sequence[str]) -> StructType:
     """All columns as nullable text, so raw values are kept exactly as delivered."""
     return StructType([StructField(c, StringType(), True) for c in columns])
