@@ -1,13 +1,12 @@
 """Bronze landing: raw files to an append-only table with lineage and a row-count check.
 
-Each run lands the files under the landing folder that the bronze table does not hold
-yet (matched by lineage path), so a file lands exactly once however often the job runs.
-The batch is appended (new columns widen the table) and then checked per file: rows
-stored must reach ``floor(rows read * (1 - tolerance))``.
+Beside each bronze table stands a ledger of landed files, files without rows included. A
+run lands the files that the ledger lacks, so a file lands exactly once however often the
+job runs. File lists stay in Spark. A run fails if a listed file was left out of the batch,
+or if a file has fewer rows stored than ``floor(rows read * (1 - tolerance))``.
 """
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,8 +16,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions import utc_date
 from strata.operators.quality import row_count_gate, row_count_report_from_counts
-from strata.sources.files import (append_table, csv_options, json_options, list_files, read_landed,
-                                  read_landed_folder, read_table, table_exists, text_schema)
+from strata.sources.files import (append_table, csv_options, json_options, json_records, list_files, read_landed_folder,
+                                  read_table, table_exists, text_schema)
+from strata.sources.workspace import new_work_path
 
 ORDER_FILE_COLUMNS = ["order_id", "customer_id", "order_date", "product_name", "amount", "status"]
 BRONZE_ORDER_COLUMNS = ORDER_FILE_COLUMNS + ["_ingestion_timestamp", "_source_file", "_layer"]
@@ -37,102 +37,105 @@ class LandingResult:
     report: DataFrame | None
 
 
-def new_files(spark: SparkSession, landing_root: str, raw_path: str, bronze_path: str, glob: str = "*",
-              until: dt.datetime | None = None) -> list[str]:
-    """Paths (relative to ``landing_root``) of files under ``raw_path`` not yet in the
-    bronze table, oldest first.
+def ledger_path(bronze_path: str) -> str:
+    """Where the ledger of a bronze table's landed files is."""
+    return bronze_path.rstrip("/") + "_files"
 
-    Only the file listing and the bronze table's distinct lineage paths are read; the
-    list returned to the driver holds file names, one per landed file.
-    """
-    files = list_files(spark, landing_root, raw_path, glob)
-    if until is not None:
-        files = files.filter(F.col("modified") <= F.lit(until))
-    if table_exists(spark, bronze_path):
-        landed = read_table(spark, bronze_path).select(F.col("_source_file").alias("path")).distinct()
-        files = files.join(landed, "path", "left_anti")
-    return [r["path"] for r in files.orderBy("modified", "path").collect()]
+
+def _stored_files(spark: SparkSession, bronze_path: str, since: int) -> DataFrame:
+    """Rows by file of the bronze table, of files that arrived from ``since`` on."""
+    rows = read_table(spark, bronze_path).where(F.col("_ingestion_timestamp") >= F.timestamp_seconds(F.lit(since)))
+    return rows.groupBy(F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def new_files_with_times(spark: SparkSession, landing_root: str, raw_path: str, bronze_path: str,
-                         glob: str = "*", until=None) -> tuple[list[str], dt.datetime | None]:
-    """As :func:`new_files`, plus the earliest modification time among them."""
+def land_files(spark: SparkSession, landing_root: str, raw_path: str, glob: str, bronze_path: str, source_format: str,
+               options: dict, schema: StructType | None = None, partition_by_ingestion_date: bool = True,
+               tolerance: float = 0.01, until=None) -> LandingResult:
+    """Append the files under ``raw_path`` that the ledger lacks to bronze, with lineage.
+
+    ``schema`` names the fields to expect; JSON files may have more, which then widen the
+    table. ``until`` leaves later files for another run.
+    """
+    ledger = ledger_path(bronze_path)
     files = list_files(spark, landing_root, raw_path, glob)
     if until is not None:
-        files = files.filter(F.col("modified") <= F.lit(until))
-    if table_exists(spark, bronze_path):
-        landed = read_table(spark, bronze_path).select(F.col("_source_file").alias("path")).distinct()
-        files = files.join(landed, "path", "left_anti")
-    rows = files.orderBy("modified", "path").collect()
-    return [r["path"] for r in rows], (rows[0]["modified"] if rows else None)
-
-
-def land_files(spark: SparkSession, landing_root: str, paths: list[str], bronze_path: str,
-               source_format: str, options: dict, schema: StructType | None = None,
-               partition_by_ingestion_date: bool = True, tolerance: float = 0.01,
-               folder: tuple[str, str, dt.datetime | None] | None = None) -> LandingResult:
-    """Append the given landed files to bronze with lineage and check the row counts.
-
-    With ``folder = (raw_path, glob, earliest_modified)`` the files are read through a
-    pruned folder scan instead of one path at a time.
-    """
-    if not paths:
+        files = files.where(F.col("modified") <= F.lit(until))
+    if table_exists(spark, ledger):
+        files = files.join(read_table(spark, ledger).select("path"), "path", "left_anti")
+    files = _kept(files.withColumn("since", F.unix_timestamp("modified")), "new-files")
+    earliest = files.agg(F.min("since")).first()[0]
+    if earliest is None:
         return LandingResult(0, 0, 0, None)
-    if folder is not None:
-        raw_path, glob, earliest = folder
-        after = earliest - dt.timedelta(seconds=1) if earliest is not None else None
-        batch = read_landed_folder(spark, landing_root, raw_path, glob, paths, after, source_format, options, schema)
+    if table_exists(spark, bronze_path):  # a run that stopped before it wrote the ledger
+        there = files.join(_stored_files(spark, bronze_path, earliest), "path")
+        caught = _kept(there.select("path", "modified", "rows"), "caught-files")
+        caught.write.mode("append").parquet(ledger)
+        files = _kept(files.join(caught, "path", "left_anti"), "new-files")
+    n, earliest = files.agg(F.count(F.lit(1)), F.min("since")).first()
+    if not n:
+        return LandingResult(0, 0, 0, None)
+    seen = list_files(spark, landing_root, raw_path, glob, earliest).join(files, "path", "left_semi").count()
+    if seen != n:
+        raise RuntimeError(f"{n - seen} of {n} new files under {raw_path} would be left out of the batch")
+    wanted = files.select(F.col("path").alias("_source_file"))
+    if source_format == "json":
+        multi_line = options.get("multiLine", "true") == "true"
+        raw = read_landed_folder(spark, landing_root, raw_path, glob, earliest, "text", {"wholetext": str(multi_line).lower()})
+        raw = raw.join(wanted, "_source_file", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        batch = json_records(raw, schema or StructType([]), multi_line)
     else:
-        batch = read_landed(spark, landing_root, paths, source_format, options, schema)
+        raw = batch = read_landed_folder(spark, landing_root, raw_path, glob, earliest, source_format, options, schema) \
+            .join(wanted, "_source_file", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     partition_by = []
     if partition_by_ingestion_date:
         batch = batch.withColumn(INGESTION_DATE, utc_date(F.col("_ingestion_timestamp")))
         partition_by = [INGESTION_DATE]
-    # The batch is kept (memory, spilling to disk) so that counting the rows read does not
-    # open every landed file a second time.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        expected = batch.groupBy("_source_file").agg(F.count(F.lit(1)).alias("expected_count")).collect()
+        read = batch.groupBy(F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+        landed = _kept(files.join(read, "path", "left").select("path", "modified", F.coalesce("rows", F.lit(0)).alias("rows")), "landed-files")
         append_table(spark, batch, bronze_path, partition_by)
     finally:
-        batch.unpersist()
-    # One row per landed file: bounded by the batch's file list, which the driver holds.
-    expected_df = spark.createDataFrame([(r[0], r[1]) for r in expected], "_source_file string, expected_count long")
-    stored = read_table(spark, bronze_path).select("_source_file") \
-        .join(F.broadcast(expected_df.select("_source_file")), "_source_file", "left_semi")
-    report = row_count_report_from_counts(expected_df, stored, ["_source_file"], tolerance).cache()
-    totals = report.agg(F.sum("expected_count").alias("r"), F.sum("actual_count").alias("w")).first()
+        raw.unpersist()
+    expected = landed.where("rows > 0").select(F.col("path").alias("_source_file"), F.col("rows").alias("expected_count"))
+    stored = read_table(spark, bronze_path).where(F.col("_ingestion_timestamp") >= F.timestamp_seconds(F.lit(earliest))) \
+        .select("_source_file").join(expected, "_source_file", "left_semi")
+    report = _kept(row_count_report_from_counts(expected, stored, ["_source_file"], tolerance), "landing-report")
     row_count_gate(report)
-    return LandingResult(len(paths), int(totals["r"] or 0), int(totals["w"] or 0), report)
+    landed.write.mode("append").parquet(ledger)
+    totals = report.agg(F.sum("expected_count").alias("r"), F.sum("actual_count").alias("w")).first()
+    return LandingResult(n, int(totals["r"] or 0), int(totals["w"] or 0), report)
+
+
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as written to the shared work folder, so that later changes don't touch it."""
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def land_orders(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/orders",
                 until=None) -> LandingResult:
     """Land new order CSV files (header row, every column as text) into bronze."""
-    paths, earliest = new_files_with_times(spark, landing_root, raw_path, bronze_path, "*.csv", until)
-    return land_files(spark, landing_root, paths, bronze_path, "csv", csv_options(True),
-                      text_schema(ORDER_FILE_COLUMNS), folder=(raw_path, "*.csv", earliest))
+    return land_files(spark, landing_root, raw_path, "*.csv", bronze_path, "csv", csv_options(True),
+                      text_schema(ORDER_FILE_COLUMNS), until=until)
 
 
-# Record schema of the event files: every field the feed has carried so far. Files from
-# before a field existed read it as NULL.
+# Fields that every event table has, whether or not the landed files carry them yet.
 EVENT_RECORD_SCHEMA = StructType([
     StructField(n, StringType(), True)
     for n in ["event_id", "user_id", "event_type", "page_url", "event_timestamp", "session_id", "app_version"]
 ] + [StructField("context", StructType([StructField("locale", StringType(), True),
                                         StructField("referrer", StringType(), True)]), True)])
 
+
 def land_events(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/events",
                 until=None, schema=EVENT_RECORD_SCHEMA) -> LandingResult:
     """Land new event JSON files (one array of objects per file) into bronze.
 
-    By default the files are read with the declared record schema (inferring a schema
-    over many small multi-line JSON files costs a full extra pass); pass ``schema=None``
-    to infer it from the batch, in which case fields first seen in a batch widen the
-    table."""
-    paths, earliest = new_files_with_times(spark, landing_root, raw_path, bronze_path, "*.json", until)
-    return land_files(spark, landing_root, paths, bronze_path, "json", json_options(True), schema,
-                      partition_by_ingestion_date=False, folder=(raw_path, "*.json", earliest))
+    The columns are the fields of ``schema`` and every other field that the files have; a
+    field first seen in a batch widens the table."""
+    return land_files(spark, landing_root, raw_path, "*.json", bronze_path, "json", json_options(True), schema,
+                      partition_by_ingestion_date=False, until=until)
 
 
 def bronze_rows(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:

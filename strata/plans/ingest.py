@@ -48,10 +48,8 @@ def ingest_from_specs(spark: SparkSession, specs: DataFrame, landing_root: str,
             out.append((spec["entity"], 0, 0))
             continue
         glob = _GLOBS.get(fmt, "*")
-        paths, earliest = bronze.new_files_with_times(spark, landing_root, spec["raw_path"], target, glob)
-        result = bronze.land_files(spark, landing_root, paths, target, fmt, spec_options(spec),
-                                   partition_by_ingestion_date=False, tolerance=tolerance,
-                                   folder=(spec["raw_path"], glob, earliest))
+        result = bronze.land_files(spark, landing_root, spec["raw_path"], glob, target, fmt, spec_options(spec),
+                                   partition_by_ingestion_date=False, tolerance=tolerance)
         out.append((spec["entity"], result.rows_read, result.files))
     return spark.createDataFrame(out, LANDED_TYPE)
 

@@ -8,22 +8,31 @@ silver and gold are rewritten.
 """
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, _parse_datatype_string
 
 LINEAGE_COLUMNS = ["_ingestion_timestamp", "_source_file", "_layer"]
 
 
-def list_files(spark: SparkSession, root: str, sub_path: str = "", glob: str = "*") -> DataFrame:
+def _since(modified: int | None) -> dict:
+    """Reader options that skip files modified before a time in epoch seconds."""
+    if modified is None:
+        return {}
+    after = dt.datetime.fromtimestamp(modified - 1, dt.timezone.utc)
+    return {"modifiedAfter": after.strftime("%Y-%m-%dT%H:%M:%S"), "timeZone": "UTC"}
+
+
+def list_files(spark: SparkSession, root: str, sub_path: str = "", glob: str = "*", since: int | None = None) -> DataFrame:
     """Files under ``root/sub_path`` (recursively): ``path`` relative to ``root`` and
-    ``modified`` time. File contents are not read."""
+    ``modified`` time, from ``since`` (epoch seconds) on. File contents are not read."""
     base = root.rstrip("/") + "/"
     folder = base + sub_path.strip("/") if sub_path else root
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").options(**_since(since))
                .option("pathGlobFilter", glob).load(folder).select("path", "modificationTime"))
     return listing.select(_relative(F.col("path"), base).alias("path"),
                           F.col("modificationTime").alias("modified"))
@@ -56,31 +65,57 @@ def read_landed(spark: SparkSession, root: str, paths: Sequence[str], source_for
     })
 
 
-def read_landed_folder(spark: SparkSession, root: str, sub_path: str, glob: str, paths: Sequence[str],
-                       modified_after, source_format: str, options: dict | None = None,
-                       schema: StructType | None = None) -> DataFrame:
-    """Read exactly the landed files ``paths`` (relative to ``root``) under ``sub_path``.
-
-    The folder is read recursively with files older than ``modified_after`` skipped at
-    listing time, and the rows are then restricted to ``paths`` by a semi-join on the
-    file path (a broadcast of the batch's file list). This avoids handing Spark
-    thousands of individual paths, each of which it would list separately.
-    """
+def read_landed_folder(spark: SparkSession, root: str, sub_path: str, glob: str, since: int | None,
+                       source_format: str, options: dict | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read the landed files under ``sub_path`` that were modified from ``since`` (epoch
+    seconds) on, with the lineage columns of :func:`read_landed`."""
     base = root.rstrip("/")
-    reader = (spark.read.format(source_format).options(**(options or {}))
+    reader = (spark.read.format(source_format).options(**(options or {})).options(**_since(since))
               .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
-    if modified_after is not None:
-        reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(f"{base}/{sub_path.strip('/')}")
-    wanted = spark.createDataFrame([(p,) for p in paths], "_source_file string")
-    return df.withColumns({
+    return reader.load(f"{base}/{sub_path.strip('/')}").withColumns({
         "_ingestion_timestamp": F.col("_metadata.file_modification_time"),
         "_source_file": _relative(F.col("_metadata.file_path"), base + "/"),
         "_layer": F.lit("bronze"),
-    }).join(F.broadcast(wanted), "_source_file", "left_semi").select(
-        *[c for c in df.columns], "_ingestion_timestamp", "_source_file", "_layer")
+    })
+
+
+def _as_text(kind: DataType) -> DataType | None:
+    """``kind`` with text for every plain value; None for objects that never had a field."""
+    if isinstance(kind, StructType):
+        fields = [StructField(f.name, t, True) for f in kind.fields if (t := _as_text(f.dataType)) is not None]
+        return StructType(fields) if fields else None
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_text(kind.elementType) or StringType())
+    return StringType()
+
+
+def _merged(first: StructType, second: StructType) -> StructType:
+    """The fields of both; objects that are in both are merged, else the first one's type holds."""
+    other = {f.name: f for f in second.fields}
+    fields = [StructField(f.name, _merged(f.dataType, other[f.name].dataType), True)
+              if f.name in other and isinstance(f.dataType, StructType) and isinstance(other[f.name].dataType, StructType) else f
+              for f in first.fields]
+    return StructType(fields + [f for f in second.fields if f.name not in set(first.names)])
+
+
+def json_records(files: DataFrame, known: StructType, multi_line: bool = True) -> DataFrame:
+    """The records of JSON files read as text (column ``value``), beside the other columns.
+
+    The fields are those of ``known`` and all others that the files have, found in one
+    distributed pass; plain values stay text. A file holds an array of objects or one object;
+    without ``multi_line``, each line holds one. A malformed text gives one row of NULLs.
+    """
+    text = F.trim("value")
+    array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    found = files.select(F.schema_of_variant_agg(F.try_parse_json(array))).first()[0]
+    kind = _parse_datatype_string(found.replace("OBJECT<", "STRUCT<")) if "OBJECT<" in (found or "").replace("OBJECT<>", "") else None
+    seen = _as_text(kind.elementType) if kind is not None and isinstance(kind.elementType, StructType) else None
+    schema = _merged(known, seen) if seen is not None else known
+    parsed = F.from_json(array, ArrayType(schema))
+    rows = files.withColumn("value", F.explode(F.coalesce(parsed, F.array(F.lit(None).cast(schema)))))
+    return rows.select(*[F.col("value").getField(n).alias(n) for n in schema.names], *[c for c in files.columns if c != "value"])
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -90,10 +125,10 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 def csv_options(header: bool = True) -> dict:
     """CSV read options that keep text as written: no trimming, empty field is NULL,
-    quoted fields may span lines."""
+    quoted fields may span lines and double the quotes inside them."""
     return {"header": str(header).lower(), "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "mode": "PERMISSIVE",
-            "encoding": "UTF-8"}
+            "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 
 def json_options(multi_line: bool = True) -> dict:
@@ -145,8 +180,8 @@ def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Se
     if table_exists(spark, path):
         check_widening(read_table(spark, path, merge_schema=True).schema, df.schema)
     if partition_by:
-        # One writer per table partition, so each landed day adds a single file.
-        df = df.repartition(*[F.col(c) for c in partition_by])
+        # Few files per table partition; adaptive execution splits large partitions.
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -157,7 +192,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Write ``df`` as the whole table at ``path``. With ``partition_by``, rows are first
     shuffled by the partition columns so each table partition gets few files."""
     if partition_by:
-        df = df.repartition(*[F.col(c) for c in partition_by])
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
