@@ -18,7 +18,7 @@ from strata.sources.workspace import shared_dir
 
 def pagerank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 300) -> DataFrame:
     """Ranks of all pages occurring in ``transitions`` (from_page, to_page, transitions),
-    self-transitions excluded; ranks sum to 1."""
+    self-transitions excluded; ranks sum to 1. Fails if ``max_rounds`` don't suffice."""
     spark = transitions.sparkSession
     shared_dir(spark)
     edges = (transitions.filter(F.col("from_page") != F.col("to_page"))
@@ -51,5 +51,8 @@ def pagerank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-9, m
         dangling = stats["dangling"]
         if stats["change"] is None or stats["change"] < tol:
             break
+    else:
+        edges.unpersist()
+        raise RuntimeError(f"PageRank still changes by {stats['change']:.2g} after {max_rounds} rounds")
     edges.unpersist()
     return ranks.select(F.col("page").alias("page_url"), "rank")

@@ -20,14 +20,13 @@ def orders(spark, rows):
     return spark.createDataFrame(rows, RAW)
 
 
-def test_exact_copy_collapses_and_status_is_upper_cased(spark):
-    rows = [("ORD-1", "C1", "2025-01-05", "Laptop", "10.00", "completed", T1),
-            ("ORD-2", "C2", "2025-01-05", "Phone", "20.00", "COMPLETED", T1),
-            ("ORD-3", None, "2025-01-05", "Cable", "5.00", "COMPLETED", T1),
-            ("ORD-1", "C1", "2025-01-05", "Laptop", "10.00", "completed", T1)]
-    out = silver_orders_rows(orders(spark, rows), "landed_at").collect()
-    assert sorted(r["order_id"] for r in out) == ["ORD-1", "ORD-2"]
-    assert {r["status"] for r in out} == {"COMPLETED"}
+def test_a_feed_sent_three_times_gives_the_same_silver_rows(spark):
+    # Made-up feed: every seventh row lacks its customer.
+    feed = [(f"R{i:03d}", f"K{i % 9}" if i % 7 else None, "2024-06-30", f"item {i}", f"{i}.25", ["returned", "Completed", "CANCELLED"][i % 3], T1)
+            for i in range(1, 50)]
+    once, thrice = (sorted(map(tuple, silver_orders_rows(orders(spark, feed * n), "landed_at").select("order_id", "status", "amount").collect()))
+                    for n in (1, 3))
+    assert once == thrice == [(f"R{i:03d}", ["RETURNED", "COMPLETED", "CANCELLED"][i % 3], i + 0.25) for i in range(1, 50) if i % 7]
 
 
 def test_padded_key_collapses_and_later_version_wins(spark):
@@ -70,6 +69,11 @@ def test_event_timestamp_offsets_convert_to_utc(spark):
     assert out["E3"]["event_type"] is None and out["E3"]["app_version"] is None
 
 
+def test_values_with_a_trailing_line_break_are_malformed(spark):
+    row = orders(spark, [("L1", "K1", "2024-06-30\n", "x", "1.00", "COMPLETED", T1), ("L2", "K1", "2024-06-30", "x", "1.00\n", "COMPLETED", T1)])
+    assert [(r["order_id"], r["order_date"]) for r in clean_orders(row).collect()] == [("L1", None)]
+
+
 def test_average_rounds_half_up_on_cents(spark):
     rows = [("O1", "C1", "2025-01-05", "x", "1.00", "COMPLETED", T1),
             ("O2", "C2", "2025-01-05", "x", "1.01", "COMPLETED", T1),
@@ -87,32 +91,31 @@ def test_null_check_tests_nan_only_in_float_columns(spark):
     assert rep == {"d": 1, "t": 1, "s": 1, "v": 2}
 
 
-def test_null_check_pass_and_fail(spark):
-    ok = spark.createDataFrame([("O1", "C1"), ("O2", "C2")], "order_id string, customer_id string")
-    assert quality.null_gate(ok, ["order_id", "customer_id"])
-    bad = spark.createDataFrame([("O1", "C1"), ("O2", None)], "order_id string, customer_id string")
-    with pytest.raises(ValueError, match="Null check FAILED"):
-        quality.null_gate(bad, ["order_id", "customer_id"])
-
-
-def test_duplicate_check_counts_two_nulls_as_one_duplicate(spark):
-    ok = spark.createDataFrame([("O1",), ("O2",)], "order_id string")
-    assert quality.duplicate_gate(ok, "order_id")
-    dup = spark.createDataFrame([("O1",), ("O1",)], "order_id string")
-    with pytest.raises(ValueError, match="Duplicate check FAILED"):
-        quality.duplicate_gate(dup, "order_id")
-    nulls = spark.createDataFrame([(None,), (None,), ("A",)], "order_id string")
-    row = quality.duplicate_report(nulls, "order_id", "t").first()
-    assert (row["total_rows"], row["distinct_keys"], row["duplicate_rows"]) == (3, 2, 1)
-    empty = spark.createDataFrame([], "order_id string")
-    row = quality.duplicate_report(empty, "order_id", "t").first()
-    assert (row["total_rows"], row["duplicate_rows"], row["passed"]) == (0, 0, True)
-
-
-def test_schema_check_is_case_sensitive(spark):
-    assert quality.schema_gate(["order_id", "customer_id"], ["order_id", "customer_id"])
-    with pytest.raises(ValueError, match="Schema check FAILED"):
-        quality.schema_gate(["order_id", "Customer_id"], ["order_id", "customer_id"])
+def test_null_gate_names_every_column_with_nulls(spark):
+    df = spark.range(12).selectExpr("id", "if(id % 4 = 0, null, id) a", "if(id > 9, null, 'v') b", "'full' c")
+    assert quality.null_gate(df, ["id", "c"])
+    with pytest.raises(quality.CheckFailed) as failed:
+        quality.null_gate(df, ["id", "a", "b", "c"])
+    assert "a (3)" in str(failed.value) and "b (2)" in str(failed.value) and "c (" not in str(failed.value)
+
+
+@pytest.mark.parametrize("keys, distinct", [([], 0), (["x"], 1), (["x", "X", " x"], 3), ([None, None, None, "x"], 2), (["y"] * 5 + ["z"] * 2, 2)])
+def test_duplicates_are_rows_beyond_the_first_of_each_key(spark, keys, distinct):
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    row = quality.duplicate_report(df, "k", "t").first()
+    assert (row["total_rows"], row["distinct_keys"], row["duplicate_rows"]) == (len(keys), distinct, len(keys) - distinct)
+    if len(keys) > distinct:
+        with pytest.raises(quality.CheckFailed):
+            quality.duplicate_gate(df, "k")
+    else:
+        assert quality.duplicate_gate(df, "k")
+
+
+def test_schema_gate_compares_names_as_written(spark):
+    columns = spark.sql("select 1 as Sku, 2 as price, 3 as extra").columns
+    assert quality.schema_gate(columns, ["price", "Sku"])
+    with pytest.raises(quality.CheckFailed, match="sku"):
+        quality.schema_gate(columns, ["price", "sku"])
 
 
 def test_row_count_tolerance():
