@@ -7,7 +7,7 @@ texts, repeated rows or an empty table.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, mixture, simhash, token_store, toxicity
@@ -33,14 +33,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return _unpacked(scored.where("predicted = 0"), docs.columns)
 
 
+def _identity() -> Column:
+    """Tells documents apart that lack an id or share one. Sorts by id, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id.
 
-    Rows that repeat an id count as one document, as do all rows without one.
+    Documents that lack an id or share one are still documents of their own; only rows that
+    repeat id and text count as one.
     """
-    groups = simhash.near_duplicates(docs, words=3, bits=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id"])
+    groups = simhash.near_duplicates(docs.select(_identity().alias("id"), "text"), key="id", words=3, bits=3)
+    first = groups.where("id = component_id").select("id").distinct()
+    rows = docs.select(_identity().alias("id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(first, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,11 +57,15 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as often as the mixture of their sources takes them: not at all, once or twice."""
-    taken = mixture.mix(docs, weights=(5, 2, 1), share=1.5, most=2).where("copies > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("taken_id")).agg((F.sum("copies") / F.count(F.lit(1))).cast("int").alias("copies"))
-    again = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return again.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    """The documents as often as the mixture of their sources takes them: not at all, once or twice.
+
+    Of rows that repeat id, source and text, one stands for all and comes as often as they are taken.
+    """
+    identity = F.struct(_identity(), "source").cast("string").alias("id")
+    mixed = mixture.mix(docs.select(identity, "source", "text"), weights=(5, 2, 1), share=1.5, most=2, key="id")
+    copies = mixed.where("copies > 0").groupBy("id").agg(F.sum("copies").cast("int").alias("copies"))
+    rows = docs.select(identity, F.struct(*docs.columns).alias("row")).join(copies, "id").dropDuplicates(["id"])
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -74,10 +74,23 @@ def test_stages_keep_columns_and_survive_odd_rows(spark, odd_docs, no_docs, tmp_
     assert kept.columns == odd_docs.columns and kept.count() == whole
     first = stages.one_of_each_group(spark, odd_docs, str(tmp_path))
     assert first.columns == odd_docs.columns
-    assert sorted(r["doc_id"] for r in first.collect() if r["doc_id"] is not None) == [0, 3, 4, 5, 6, 8]
+    assert sorted(-1 if r["doc_id"] is None else r["doc_id"] for r in first.collect()) == [-1, 0, 3, 4, 5, 6, 8]
     clean = stages.without_benchmark_passages(spark, odd_docs, str(tmp_path))
     assert clean.columns == odd_docs.columns and clean.count() == whole
     mixed = stages.mixed_to_weights(spark, odd_docs, str(tmp_path))
     assert mixed.columns == odd_docs.columns
     for stage in (stages.without_toxic, stages.one_of_each_group, stages.without_benchmark_passages, stages.mixed_to_weights, stages.as_token_ids):
         assert stage(spark, no_docs, str(tmp_path)).count() == 0
+
+
+def test_stages_tell_documents_without_or_with_shared_ids_apart(spark, tmp_path):
+    texts = [prose(s, 50) for s in range(40)]
+    rows = [(None if i % 2 else 7, t, "s") for i, t in enumerate(texts)] + [(7, texts[0], "s"), (3, texts[1], "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first = stages.one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["text"] for r in first) == sorted(texts)
+    assert [r["doc_id"] for r in first if r["text"] == texts[1]] == [3]
+    mixed = [r["text"] for r in stages.mixed_to_weights(spark, docs, str(tmp_path)).collect()]
+    words = sum(len(t.split()) for _, t, _ in rows)
+    assert abs(sum(len(t.split()) for t in mixed) - 1.5 * words) <= 50
+    assert max(Counter(mixed).values()) <= 4 and set(mixed) <= set(texts)
