@@ -25,25 +25,16 @@ def daily_active_users(silver_events: DataFrame) -> DataFrame:
                  F.count_distinct("session_id").alias("sessions")))
 
 
-def approx_daily_active_users(silver_events: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 200) -> DataFrame:
-    """Per UTC event date: HyperLogLog++ estimate of distinct users and the exact event
-    count, in one aggregation without a per-user shuffle.
+def approx_daily_active_users(silver_events: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Per UTC event date: an estimate of distinct users and the exact event count.
 
-    Days whose estimate is under ``exact_below`` are recounted exactly (only their
-    rows take the distinct path), so small days are never off.
+    One theta sketch per day, merged map-side, so no user id is shuffled. A sketch holds up
+    to ``2 ** log_entries`` users and counts exactly until then; beyond, its standard error
+    is below one percent.
     """
-    rows = timed(silver_events).select(utc_date(F.col("event_timestamp")).alias("event_date"), "user_id")
-    est = rows.groupBy("event_date").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-                                         F.count(F.lit(1)).alias("events"))
-    # The set of small days is bounded by the calendar (one row per day), so it is
-    # broadcast to pick out the rows that are recounted exactly.
-    small_days = est.filter(F.col("approx_users") < exact_below).select("event_date")
-    exact = (rows.join(F.broadcast(small_days), "event_date", "left_semi")
-             .groupBy("event_date").agg(F.count_distinct("user_id").alias("exact_users")))
-    return (est.join(exact, "event_date", "left")
-            .select("event_date", F.coalesce("exact_users", "approx_users").cast("long").alias("approx_users"),
-                    "events"))
+    return (timed(silver_events).groupBy(utc_date(F.col("event_timestamp")).alias("event_date"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries)).cast("long").alias("approx_users"),
+                 F.count(F.lit(1)).alias("events")))
 
 
 def hourly_traffic(silver_events: DataFrame) -> DataFrame:
