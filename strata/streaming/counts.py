@@ -1,12 +1,11 @@
 """Streaming event counts per UTC hour and type, with a two-hour lateness bound.
 
-Files arrive in landing order and each file is one unit of the lateness rule: a row is
-counted only if its event time is no earlier than the greatest event time of all
-earlier files minus the allowed lateness. Each micro-batch (any number of files) applies
-that rule file by file: the running maximum carried over from earlier batches is
-combined with a running maximum over the batch's own files in landing order (one row
-per file). Counts and the running maximum are written as a new version folder per
-batch id, so a replayed batch is a no-op and a restart resumes from the checkpoint.
+Files that landed at one time are one unit of the lateness rule: a row is counted only if
+its event time is no earlier than the greatest event time landed before, minus the allowed
+lateness. Each micro-batch appends its counts by landing time, each with the greatest event
+time that it counts. That time is all the state that the rule needs, since a row dropped as
+late never holds a new greatest one. Counts and state are thus one write, and a count that
+was written twice, by a batch that was stopped and ran again, is read once.
 """
 from __future__ import annotations
 
@@ -14,87 +13,71 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.calendar import utc_hour_start
+from strata.functions.calendar import utc_date, utc_hour_start
 from strata.operators.cleanse import normalise_events, valid_event
 from strata.sources.files import read_table, table_exists
-from strata.streaming.landing import stream_events_source
+from strata.streaming.landing import BATCH, stream_events_source
 
 
-def _version(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/v={batch_id:012d}"
+def _last_before(times: DataFrame) -> DataFrame:
+    """Per ``landed_at`` of ``times`` (landed_at, last_event), the greatest ``last_event`` of
+    all earlier ones as ``before``.
 
+    Runs inside each landing day first and then over the days, so that no task gets the
+    landing times of the whole history.
+    """
+    per_time = times.groupBy("landed_at").agg(F.max("last_event").alias("last_event")) \
+        .withColumn("day", F.unix_date(utc_date(F.col("landed_at"))))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = per_time.groupBy("day").agg(F.max("last_event").alias("d")).select("day", F.max("d").over(earlier).alias("days_before"))
+    same_day = Window.partitionBy("day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    return per_time.withColumn("day_before", F.max("last_event").over(same_day)).join(days, "day") \
+        .select("landed_at", F.greatest("days_before", "day_before").alias("before"))
 
-def _previous(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    for b in range(batch_id - 1, -1, -1):
-        if table_exists(spark, _version(root, b) + "/counts"):
-            return _version(root, b)
-    return None
 
+def _in_time(rows: DataFrame, times: DataFrame, lateness_hours: int) -> DataFrame:
+    """``rows`` (landed_at, event_timestamp) that aren't too late after what ``times`` landed before."""
+    late = F.col("event_timestamp") < F.col("before") - F.expr(f"INTERVAL {lateness_hours} HOURS")
+    return rows.join(_last_before(times), "landed_at").where(F.col("before").isNull() | ~late)
 
-def hourly_counts_batch(spark: SparkSession, root: str, lateness_hours: int = 2):
-    """``foreachBatch`` writer applying the per-file lateness rule and adding counts."""
+
+def hourly_counts_batch(table_path: str, lateness_hours: int = 2):
+    """``foreachBatch`` writer that applies the lateness rule and appends the batch's counts."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = _version(root, batch_id)
-        if table_exists(spark, out + "/counts"):
-            return
+        spark = batch.sparkSession
         rows = (normalise_events(batch)
-                .filter(valid_event(F.col("event_id"), F.col("user_id")) & F.col("event_timestamp").isNotNull())
-                .select("event_type", "event_timestamp", "_source_file", "_ingestion_timestamp"))
-        prev = _previous(spark, root, batch_id)
-        carried = None
-        if prev is not None:
-            carried = read_table(spark, prev + "/state").first()["max_ts"]
-        # One row per file of this batch: its greatest event time and, in landing order,
-        # the greatest event time of the batch's earlier files.
-        files = rows.groupBy("_source_file", "_ingestion_timestamp").agg(F.max("event_timestamp").alias("f_max"))
-        order = Window.orderBy("_ingestion_timestamp", "_source_file").rowsBetween(Window.unboundedPreceding, -1)
-        files = files.withColumn("before", F.max("f_max").over(order))
-        limit = F.greatest(F.col("before"), F.lit(carried).cast("timestamp")) if carried is not None else F.col("before")
-        files = files.withColumn("watermark", limit - F.expr(f"INTERVAL {lateness_hours} HOURS"))
-        counted = (rows.join(F.broadcast(files.select("_source_file", "watermark")), "_source_file")
-                   .filter(F.col("watermark").isNull() | (F.col("event_timestamp") >= F.col("watermark"))))
-        batch_counts = (counted.groupBy(utc_hour_start(F.col("event_timestamp")).alias("window_start"), "event_type")
-                        .agg(F.count(F.lit(1)).alias("events")))
-        if prev is not None:
-            old = read_table(spark, prev + "/counts")
-            merged = (old.unionByName(batch_counts).groupBy("window_start", "event_type")
-                      .agg(F.sum("events").alias("events")))
-        else:
-            merged = batch_counts
-        new_max = rows.agg(F.max("event_timestamp").alias("m")).first()["m"]
-        state = max([x for x in (carried, new_max) if x is not None], default=None)
-        merged.write.parquet(out + "/counts")
-        spark.createDataFrame([(state,)], "max_ts timestamp").write.mode("overwrite").parquet(out + "/state")
+                .where(valid_event(F.col("event_id"), F.col("user_id")) & F.col("event_timestamp").isNotNull())
+                .select("event_type", "event_timestamp", F.col("_ingestion_timestamp").alias("landed_at")))
+        times = rows.groupBy("landed_at").agg(F.max("event_timestamp").alias("last_event"))
+        if table_exists(spark, table_path):
+            stored = read_table(spark, table_path).where(F.col(BATCH) < batch_id)
+            times = times.union(stored.groupBy("landed_at").agg(F.max("last_event").alias("last_event")))
+        counts = (_in_time(rows, times, lateness_hours)
+                  .groupBy("landed_at", utc_hour_start(F.col("event_timestamp")).alias("window_start"), "event_type")
+                  .agg(F.count(F.lit(1)).alias("events"), F.max("event_timestamp").alias("last_event")))
+        counts.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
     return write
 
 
-def stream_hourly_event_counts(spark: SparkSession, landing_root: str, table_root: str, checkpoint: str,
+def stream_hourly_event_counts(spark: SparkSession, landing_root: str, table_path: str, checkpoint: str,
                                raw_path: str = "landing/events", max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Count arriving events per UTC hour and event type, dropping rows more than two
-    hours older than the greatest event time of earlier files."""
+    hours older than the greatest event time that landed earlier."""
     stream = stream_events_source(spark, landing_root, raw_path, max_files_per_trigger=max_files_per_trigger)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(hourly_counts_batch(spark, table_root)).trigger(availableNow=True).start())
+            .foreachBatch(hourly_counts_batch(table_path)).trigger(availableNow=True).start())
 
 
-def current_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The newest counts version written by :func:`stream_hourly_event_counts`."""
-    versions = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet").load(table_root)
-                .select(F.regexp_extract("path", r"/v=(\d+)/counts/", 1).alias("v")).filter(F.col("v") != "")
-                .distinct().orderBy(F.col("v").desc()).limit(1).collect())
-    return read_table(spark, f"{table_root.rstrip('/')}/v={versions[0]['v']}/counts")
+def current_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Events per hour and type that :func:`stream_hourly_event_counts` has stored so far."""
+    once = read_table(spark, table_path).dropDuplicates([BATCH, "landed_at", "window_start", "event_type"])
+    return once.groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))
 
 
 def hourly_event_counts_replay(cleaned_events: DataFrame, lateness_hours: int = 2) -> DataFrame:
     """The counts the stream produces, computed in one batch over the landed history
-    (``_source_file``, ``_ingestion_timestamp``, ``event_type``, ``event_timestamp``):
-    every file's watermark is the running maximum event time of earlier files."""
-    rows = cleaned_events.filter(F.col("event_timestamp").isNotNull())
-    files = rows.groupBy("_source_file", "_ingestion_timestamp").agg(F.max("event_timestamp").alias("f_max"))
-    order = Window.orderBy("_ingestion_timestamp", "_source_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("watermark", F.max("f_max").over(order) - F.expr(f"INTERVAL {lateness_hours} HOURS"))
-    counted = (rows.join(files.select("_source_file", "watermark"), "_source_file")
-               .filter(F.col("watermark").isNull() | (F.col("event_timestamp") >= F.col("watermark"))))
-    return counted.groupBy(utc_hour_start(F.col("event_timestamp")).alias("window_start"), "event_type") \
-        .agg(F.count(F.lit(1)).alias("events"))
+    (``_ingestion_timestamp``, ``event_type``, ``event_timestamp``)."""
+    rows = cleaned_events.where("event_timestamp is not null").withColumnRenamed("_ingestion_timestamp", "landed_at")
+    times = rows.select("landed_at", F.col("event_timestamp").alias("last_event"))
+    return _in_time(rows, times, lateness_hours).groupBy(
+        utc_hour_start(F.col("event_timestamp")).alias("window_start"), "event_type").agg(F.count(F.lit(1)).alias("events"))

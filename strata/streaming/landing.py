@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strata.operators import marts
 from strata.operators.cleanse import ORDER_COLUMNS, clean_orders
 from strata.operators.dedup import latest_per_key
-from strata.sources.files import csv_options, json_options, read_table, table_exists, text_schema
+from strata.sources.files import csv_options, json_options, read_table, text_schema
+
+#: Column that tells which micro-batch stored a row.
+BATCH = "_batch_id"
 
 EVENT_FILE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": "string", "nullable": True, "metadata": {}}
@@ -63,83 +67,52 @@ def stream_orders_source(spark: SparkSession, landing_root: str, raw_path: str =
     return _lineage(src, landing_root)
 
 
-def orders_upsert_batch(spark: SparkSession, table_root: str, daily_root: str | None = None):
+def orders_upsert_batch(table_path: str, daily_path: str | None = None):
     """A ``foreachBatch`` writer that upserts cleaned orders by ``order_id``.
 
-    Each batch is cleaned and reduced to the latest version per order, merged with the
-    current table version (a key is replaced only by a later-landed row) and written as a
-    new version folder named by the batch id; a marker file makes a replayed batch id a
-    no-op, so a restart never applies a batch twice.
+    Each batch only appends its latest version of every order; readers merge them, and the
+    version landed last wins. Appending a version again changes nothing, so a batch that was
+    stopped at any point can simply run again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = f"{table_root.rstrip('/')}/v={batch_id:012d}"
-        if table_exists(spark, out):
-            return
         cleaned = clean_orders(batch.select(*ORDER_COLUMNS, F.col("_ingestion_timestamp").alias("landed_at")))
         latest = latest_per_key(cleaned, ["order_id"], "landed_at")
-        previous = _latest_version(spark, table_root, batch_id)
-        if previous is not None:
-            merged = latest_per_key(read_table(spark, previous).unionByName(latest), ["order_id"], "landed_at")
-        else:
-            merged = latest
-        merged.repartition("order_date").write.partitionBy("order_date").parquet(out)
-        if daily_root is not None:
-            refresh_daily_sales(spark, daily_root, batch_id, previous, out, latest.select("order_id"))
+        latest.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
+        if daily_path is not None:
+            refresh_daily_sales(batch.sparkSession, table_path, daily_path, batch_id)
     return write
 
 
-def refresh_daily_sales(spark: SparkSession, daily_root: str, batch_id: int, previous: str | None,
-                        current: str, batch_ids: DataFrame) -> None:
-    """Recompute the days a batch touched (the old and new order dates of its orders)
-    from the current silver version and upsert them into the daily table, no deletes.
+def refresh_daily_sales(spark: SparkSession, table_path: str, daily_path: str, batch_id: int) -> None:
+    """Recompute the days that a stored batch touched and upsert them into the daily table.
 
-    Touched days are bounded by the calendar, so they are broadcast to select rows.
+    Touched are the days of all versions, old and new, of the batch's orders. They are
+    bounded by the calendar, so they are broadcast to select rows. A day without completed
+    orders left keeps its last values.
     """
-    from strata.operators import marts
-    from strata.operators.serving import upsert_measures
-    out = f"{daily_root.rstrip('/')}/v={batch_id:012d}"
-    if table_exists(spark, out):
-        return
-    now = read_table(spark, current)
-    days = now.join(batch_ids, "order_id", "left_semi").select("order_date")
-    if previous is not None:
-        days = days.union(read_table(spark, previous).join(batch_ids, "order_id", "left_semi").select("order_date"))
-    days = days.filter(F.col("order_date").isNotNull()).distinct()
-    fresh = marts.daily_sales(now.join(F.broadcast(days), "order_date", "left_semi"))
-    measures = ["total_orders", "total_revenue", "avg_order_value", "max_order_value", "unique_customers"]
-    old_daily = _latest_version(spark, daily_root, batch_id)
-    if old_daily is not None:
-        table = upsert_measures(read_table(spark, old_daily), fresh, "sales_date", measures, marts.GOLD_TS,
-                                F.current_timestamp())
-    else:
-        table = fresh
-    table.write.parquet(out)
-
-
-def _latest_version(spark: SparkSession, table_root: str, before: int) -> str | None:
-    """The newest complete version folder older than batch ``before``, if any."""
-    for b in range(before - 1, -1, -1):
-        path = f"{table_root.rstrip('/')}/v={b:012d}"
-        if table_exists(spark, path):
-            return path
-    return None
-
-
-def stream_orders_upsert(spark: SparkSession, landing_root: str, table_root: str, checkpoint: str,
-                         raw_path: str = "landing/orders", daily_root: str | None = None,
+    versions = read_table(spark, table_path)
+    touched = versions.where(F.col(BATCH) == batch_id).select("order_id")
+    days = versions.join(touched, "order_id", "left_semi").select("order_date").where("order_date is not null").distinct()
+    fresh = marts.daily_sales(current_orders(spark, table_path).join(F.broadcast(days), "order_date", "left_semi"))
+    fresh.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(daily_path)
+
+
+def stream_orders_upsert(spark: SparkSession, landing_root: str, table_path: str, checkpoint: str,
+                         raw_path: str = "landing/orders", daily_path: str | None = None,
                          max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Upsert arriving order files into silver orders by ``order_id`` (latest landed
-    wins); with ``daily_root``, also keep daily sales current for the days each batch
+    wins); with ``daily_path``, also keep daily sales current for the days each batch
     touches."""
     stream = stream_orders_source(spark, landing_root, raw_path, max_files_per_trigger)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(orders_upsert_batch(spark, table_root, daily_root)).trigger(availableNow=True).start())
+            .foreachBatch(orders_upsert_batch(table_path, daily_path)).trigger(availableNow=True).start())
+
+
+def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest version of every order that :func:`stream_orders_upsert` has stored."""
+    return latest_per_key(read_table(spark, table_path).drop(BATCH), ["order_id"], "landed_at")
 
 
-def current_orders(spark: SparkSession, table_root: str) -> DataFrame:
-    """The newest version of a versioned table written by the streaming jobs."""
-    versions = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet").load(table_root)
-                .select(F.regexp_extract("path", r"/v=(\d+)/", 1).alias("v")).distinct()
-                .orderBy(F.col("v").desc()).limit(1).collect())
-    return read_table(spark, f"{table_root.rstrip('/')}/v={versions[0]['v']}")
+def current_daily_sales(spark: SparkSession, daily_path: str) -> DataFrame:
+    """The latest values of every day that :func:`stream_orders_upsert` has stored."""
+    return latest_per_key(read_table(spark, daily_path), ["sales_date"], BATCH).drop(BATCH)
