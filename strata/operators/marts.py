@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import avg_cents_half_up, cents_to_decimal, month_start, to_cents
+from strata.functions import all_cents, avg_cents_half_up, cents_to_decimal, month_start, sum_cents, to_cents
 from strata.operators.joins import lookup_join
 
 GOLD_TS = "_gold_timestamp"
@@ -29,8 +29,8 @@ def daily_sales(silver_orders: DataFrame, run_ts: Column | None = None) -> DataF
                          to_cents(F.col("amount")).alias("cents")))
     agg = completed.groupBy("sales_date").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("cents").alias("total_cents"),
-        F.max("cents").alias("max_cents"),
+        sum_cents(F.col("cents")).alias("total_cents"),
+        all_cents(F.max("cents"), F.col("cents")).alias("max_cents"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
     return agg.select(
@@ -51,7 +51,7 @@ def customer_summary(silver_orders: DataFrame, run_ts: Column | None = None) ->
             .select("customer_id", "order_date", to_cents(F.col("amount")).alias("cents")))
     agg = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("cents").alias("total_cents"),
+        sum_cents(F.col("cents")).alias("total_cents"),
         F.max("order_date").alias("last_order_date"),
         F.min("order_date").alias("first_order_date"),
     )
@@ -89,9 +89,9 @@ def _revenue_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """orders, exact revenue and distinct customers per ``keys`` of order rows."""
     return (rows.select(*keys, "customer_id", to_cents(F.col("amount")).alias("cents"))
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"),
-                                    F.sum("cents").alias("cents"),
+                                    sum_cents(F.col("cents")).alias("cents"),
                                     F.count_distinct("customer_id").alias("customers"))
-                .select(*keys, "orders", cents_to_decimal(F.coalesce(F.col("cents"), F.lit(0))).alias("revenue"),
+                .select(*keys, "orders", cents_to_decimal(F.col("cents")).alias("revenue"),
                         "customers"))
 
 
@@ -118,7 +118,7 @@ def status_mix_by_day(silver_orders: DataFrame) -> DataFrame:
     """Per order day and status: orders, share of the day's orders, revenue."""
     per = (silver_orders.filter(F.col("order_date").isNotNull())
            .select("order_date", "status", to_cents(F.col("amount")).alias("cents"))
-           .groupBy("order_date", "status").agg(F.count(F.lit(1)).alias("orders"), F.sum("cents").alias("cents")))
+           .groupBy("order_date", "status").agg(F.count(F.lit(1)).alias("orders"), sum_cents(F.col("cents")).alias("cents")))
     day = Window.partitionBy("order_date")
     return per.select("order_date", "status", "orders",
                       (F.col("orders") / F.sum("orders").over(day)).alias("share"),
@@ -133,7 +133,7 @@ def segment_summary(customer_summary_df: DataFrame, customers: DataFrame) -> Dat
     cents = (F.col("lifetime_value") * F.lit(100)).cast("long")
     agg = rows.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
                                       F.sum(F.col("total_orders").cast("long")).alias("orders"),
-                                      F.sum(cents).alias("cents"))
+                                      sum_cents(cents).alias("cents"))
     return agg.select("segment", "customers", "orders",
                       cents_to_decimal(F.col("cents")).alias("lifetime_value"),
                       cents_to_decimal(avg_cents_half_up(F.col("cents"), F.col("customers"))).alias("value_per_customer"))
