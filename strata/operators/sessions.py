@@ -167,3 +167,23 @@ def sessionize_by_gap(silver_events: DataFrame, gap_seconds: int = 1800, bucket_
             .agg(F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("source_sessions"))
             .drop("__sid"))
+
+
+def product_page_conversion(silver_events: DataFrame) -> DataFrame:
+    """Per viewed product page: sessions that viewed it, and those of them that filled a cart
+    or purchased at or after their first view of the page.
+
+    A session did so after a view if its last such event isn't before the view. One row per
+    session and one per session and page are thus enough, however long a session is.
+    """
+    e = silver_events.where("event_timestamp is not null")
+    at = F.col("event_timestamp")
+    views = (e.where("event_type = 'product_view' and page_url is not null")
+             .groupBy("session_id", "page_url").agg(F.min(at).alias("viewed")))
+    last = (e.where("event_type in ('add_to_cart', 'purchase')").groupBy("session_id")
+            .agg(F.max(F.when(F.col("event_type") == "add_to_cart", at)).alias("cart"),
+                 F.max(F.when(F.col("event_type") == "purchase", at)).alias("purchase")))
+    pages = views.join(last, "session_id", "left").groupBy("page_url").agg(
+        F.count(F.lit(1)).alias("view_sessions"), F.count_if(F.col("cart") >= F.col("viewed")).alias("cart_sessions"),
+        F.count_if(F.col("purchase") >= F.col("viewed")).alias("purchase_sessions"))
+    return pages.withColumn("conversion", F.col("purchase_sessions") / F.col("view_sessions"))

@@ -55,6 +55,10 @@ def session_length_stats(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_length_stats(silver_events(spark, root))
 
 
+def product_page_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.product_page_conversion(silver_events(spark, root))
+
+
 def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return sessions.cart_abandonment(silver_events(spark, root))
 

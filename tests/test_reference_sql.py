@@ -35,6 +35,7 @@ REPORTS = {
     "top_event_types": events.top_event_types,
     "session_length_stats": events.session_length_stats,
     "cart_abandonment": events.cart_abandonment,
+    "product_page_conversion": events.product_page_conversion,
     "page_transitions": events.page_transitions,
     "sessionize_by_gap": events.sessionize_by_gap,
     "distinct_keys": events.distinct_keys,
