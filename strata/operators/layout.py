@@ -12,39 +12,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.files import read_table
+from strata.sources.workspace import new_work_path
 
 
-def partition_sizes(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> DataFrame:
-    """Bytes and file count per table partition, from the file listing (no rows read)."""
+#: Folder name of a partition whose value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_sizes(spark: SparkSession, path: str, partition_cols: Sequence[str], target_file_bytes: int = 0) -> DataFrame:
+    """Per table partition its bytes, its ``files`` and how many of them are ``small`` (below
+    the target), from the file listing. No rows are read."""
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.parquet").load(path).select("path", "length"))
-    cols = []
-    for c in partition_cols:
-        cols.append(F.regexp_extract("path", f"/{c}=([^/]*)/", 1).alias(f"__p_{c}"))
-    return listing.select(*cols, "length").groupBy(*[f"__p_{c}" for c in partition_cols]).agg(
-        F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
+    values = [F.url_decode(F.replace(F.regexp_extract("path", f"/{c}=([^/]*)/", 1), F.lit("+"), F.lit("%2B"))).alias(f"__p_{c}")
+              for c in partition_cols]
+    return listing.select(*values, "length").groupBy(*[f"__p_{c}" for c in partition_cols]).agg(
+        F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"), F.count_if(F.col("length") < target_file_bytes).alias("small"))
 
 
 def compact_table(spark: SparkSession, src: str, dst: str, partition_cols: Sequence[str],
                   target_file_bytes: int = 128 * 1024 * 1024) -> None:
-    """Rewrite the table at ``src`` into ``dst`` with files of about ``target_file_bytes``.
+    """Rewrite the table at ``src`` into ``dst`` with at most one file per table partition
+    below ``target_file_bytes``.
 
-    Each table partition gets ``max(1, floor(bytes / target))`` output files, so at most
-    one file per partition (the only one, in a partition smaller than the target) ends up
-    below the target. Rows are spread over a partition's files by a hash, so a large
-    partition is written by several tasks instead of one.
+    Rows are spread over a partition's files by a hash, so a large partition is written by
+    several tasks. Their number follows from the bytes at ``src``, which may shrink when small
+    files become large ones. Partitions that got several small files for that reason are
+    written again with fewer, sized by what they take at ``dst``.
     """
     df = read_table(spark, src)
-    sizes = partition_sizes(spark, src, partition_cols).select(
-        *[F.col(f"__p_{c}").alias(f"__p_{c}") for c in partition_cols],
-        F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(target_file_bytes))).cast("int").alias("__k"))
-    # One row per table partition: bounded by the partition count of the table.
-    keyed = df.withColumns({f"__p_{c}": F.col(c).cast("string") for c in partition_cols})
-    joined = keyed.join(F.broadcast(sizes), [f"__p_{c}" for c in partition_cols], "left") \
-        .withColumn("__k", F.coalesce(F.col("__k"), F.lit(1)))
-    salted = joined.withColumn("__s", F.pmod(F.xxhash64(*df.columns), F.col("__k")))
-    out = salted.repartition(*[F.col(c) for c in partition_cols], F.col("__s")).select(*df.columns)
-    out.write.mode("errorifexists").partitionBy(*partition_cols).parquet(dst)
+    keys = [f"__p_{c}" for c in partition_cols]
+    keyed = df.withColumns({f"__p_{c}": F.coalesce(F.col(c).cast("string"), F.lit(NULL_PARTITION)) for c in partition_cols})
+    fitting = F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(1.1 * target_file_bytes)))
+
+    def rewrite(files: DataFrame, mode: str) -> None:
+        # One row per table partition: bounded by the folders of the table.
+        spread = keyed.join(F.broadcast(files), keys).withColumn("__s", F.pmod(F.xxhash64(*df.columns), F.col("__k")))
+        (spread.repartition(*partition_cols, "__s").select(*df.columns).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(dst))
+
+    rewrite(partition_sizes(spark, src, partition_cols).select(*keys, fitting.alias("__k")), "errorifexists")
+    while True:
+        written = partition_sizes(spark, dst, partition_cols, target_file_bytes).where("small > 1")
+        path = new_work_path(spark, "compaction")
+        written.select(*keys, F.least(fitting, F.col("files") - 1).alias("__k")).write.parquet(path)
+        again = read_table(spark, path)
+        if again.isEmpty():
+            return
+        rewrite(again, "overwrite")
 
 
 def _boundaries(df: DataFrame, col: str, buckets: int, sample_rows: int = 100_000) -> list:

@@ -7,6 +7,9 @@ place of their partial rows, then the remaining files land as usual.
 """
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -98,21 +101,33 @@ def resume_landing(spark: SparkSession, landing_root: str, bronze_path: str, raw
     return bronze.land_orders(spark, landing_root, bronze_path, raw_path)
 
 
-def export_gold_files(gold: dict[str, DataFrame], folder: str) -> None:
-    """Write each gold table under ``folder/<table>/`` as Parquet with its serving column
-    types, replacing the previous export of that table whole."""
+def export_gold_files(spark: SparkSession, gold: dict[str, DataFrame], folder: str) -> str:
+    """Write every gold table under ``folder/<table>/run=<id>`` as Parquet with its serving
+    column types, and then name the run in ``folder/exports``.
+
+    That last write is one small file, so readers (:func:`exported_table`) go from one whole
+    run to the next and never see tables of two runs. Returns the run's id.
+    """
+    run = uuid.uuid4().hex
     for name, df in gold.items():
-        cast_to_serving(df, SERVING_TABLES[name]).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        cast_to_serving(df, SERVING_TABLES[name]).write.parquet(f"{folder.rstrip('/')}/{name}/run={run}")
+    done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("exported_at"))
+    done.coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/exports")
+    return run
+
+
+def exported_table(spark: SparkSession, folder: str, name: str, run: str | None = None) -> DataFrame:
+    """A gold table as ``run`` exported it; without ``run``, as the last finished one did."""
+    base = folder.rstrip("/")
+    run = run or read_table(spark, f"{base}/exports").agg(F.max_by("run", "exported_at")).first()[0]
+    return read_table(spark, f"{base}/{name}/run={run}")
 
 
 def read_exported(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Rows of exported gold folders with ``table_name`` and ``row_key`` (first column
+    """Rows of the last finished export with ``table_name`` and ``row_key`` (first column
     as text)."""
-    parts = []
-    for name in names:
-        df = read_table(spark, f"{folder.rstrip('/')}/{name}")
-        parts.append(df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("string").alias("row_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    run = read_table(spark, f"{folder.rstrip('/')}/exports").agg(F.max_by("run", "exported_at")).first()[0]
+    tables = [exported_table(spark, folder, name, run) for name in names]
+    rows = [df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("string").alias("row_key"))
+            for name, df in zip(names, tables)]
+    return reduce(DataFrame.unionByName, rows)
