@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ QUOTES = frozenset("\"“”„«»‘’‹›")
 REPORTING = frozenset("""said says called calls quoted quote wrote writes word term insult slur
 sagte schrieb nannte Wort Zitat dijo llamó escribió palabra cita dit appelé écrit mot citation""".lower().split())
 #: What the model assumes before it sees a label: its weights, the constant first, and how firmly.
-PRIOR = np.array([-3.0, 5.0, 1.0, 0.2])
-FIRMNESS = np.array([0.3, 0.3, 1.0, 3.0])
+PRIOR = np.array([-3.0, 5.0, 0.2])
+FIRMNESS = np.array([0.3, 0.3, 3.0])
+#: What one misspelling counts of an exact find. Labels have too few misspellings to learn it from.
+MISSPELLED = 0.8
 _PIECE = re.compile(r"[^\W\d_]+|[\"“”„«»‘’‹›]")
 
 
@@ -60,21 +63,37 @@ def _copy_key(text: str) -> int:
     return min((xxhash.xxh64_intdigest(" ".join(words[i:i + 5])) for i in range(max(1, len(words) - 4))), default=0) >> 1
 
 
+def _edited(word: str, term: str) -> int:
+    """The place in ``word`` where it first differs from ``term``."""
+    return len(commonprefix([word, term]))
+
+
 class Detector:
-    """Finds terms in texts. Remembers which words are ordinary and which are not."""
+    """Finds terms in texts. Remembers which words are ordinary and which are not.
+
+    An ordinary word that looks like a misspelling also clears the words that share its
+    beginning up to two letters after the edit, such as its inflected forms.
+    """
 
     def __init__(self, terms: list[str], ordinary: list[str], most: int = 1_500_000):
-        self.lexicon, self.ordinary, self.most = Lexicon(terms), frozenset(ordinary), most
+        self.lexicon, self.most = Lexicon(terms), most
+        self.ordinary = frozenset(filter(None, map(self._lookalike, ordinary)))
         self.clean: set[str] = set()
         self.found: dict[str, bool] = {}
 
+    def _lookalike(self, word: str) -> str | None:
+        """The beginning that tells a misspelling's family, or None if ``word`` misspells no term."""
+        term = self.lexicon.misspelled(word)
+        return term and word[:_edited(word, term) + 3]
+
     def _look(self, words: set[str]) -> None:
         if len(self.clean) > self.most:
             self.clean.clear()
         for w in words:
-            exact = self.lexicon.exact(w)
-            if exact or (w not in self.ordinary and self.lexicon.misspelled(w)):
-                self.found[w] = bool(exact)
+            exact = bool(self.lexicon.exact(w))
+            family = None if exact else self._lookalike(w)
+            if exact or (family and family not in self.ordinary):
+                self.found[w] = exact
             else:
                 self.clean.add(w)
 
@@ -95,9 +114,13 @@ class Detector:
         return out
 
     def features(self, text: str) -> list[float]:
-        """A constant, whether a term stands as abuse, and the logs of how many misspellings and quoted finds there are."""
+        """A constant, how surely a term stands as abuse, and the log of how many quoted finds there are.
+
+        An exact find is sure. Each misspelling leaves a share of the doubt, so that several come close to it.
+        """
         n = Counter((exact, quoted) for _, exact, quoted in self.finds(text))
-        return [1.0, float(n[True, False] > 0), float(np.log1p(n[False, False])), float(np.log1p(n[True, True] + n[False, True]))]
+        sure = 1.0 if n[True, False] else 1 - (1 - MISSPELLED) ** n[False, False]
+        return [1.0, sure, float(np.log1p(n[True, True] + n[False, True]))]
 
 
 def choose_terms(counts: list[tuple[str, int, int]], toxic: int, other: int, tried: int,
@@ -198,7 +221,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return [[d.features(t) for t in texts]]
 
     seen = with_text_columns(sample, "text", features, [("x", T.ArrayType(T.DoubleType()))], keep_text=False).groupBy("x", "label").count().collect()
-    x, y, n = (np.array(v, float) for v in zip(*seen)) if seen else (np.zeros((0, 4)), np.zeros(0), np.zeros(0))
+    x, y, n = (np.array(v, float) for v in zip(*seen)) if seen else (np.zeros((0, len(PRIOR))), np.zeros(0), np.zeros(0))
     return terms, ordinary, fit_weights(np.repeat(x, n.astype(int), 0), np.repeat(y, n.astype(int)))
 
 

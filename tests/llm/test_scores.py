@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import quality, toxicity
 from strata.llm.lexicon import Lexicon
@@ -39,6 +40,17 @@ def test_toxicity_finds_learned_terms(spark):
     assert np.mean([r["predicted"] == toxic[r["doc_id"]] for r in rows if r["doc_id"] >= 700]) >= 0.97
 
 
+def test_misspelled_terms_decide(spark):
+    # Made-up insults. Held-out documents have them misspelled only, or have an ordinary lookalike.
+    def insult(i, text):
+        return text + " " + (["grobnik", "flozzer"] if i < 700 else ["grobnk", "flozzar"])[i // 5 % 2]
+    docs, toxic = labelled(spark, insult, 900)
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 5 == 1, F.concat("text", F.lit(" glozzer"))).otherwise(F.col("text")))
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in toxic.items() if i < 700], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(docs, labels).where("doc_id >= 700").collect()
+    assert {r["doc_id"] for r in rows if r["predicted"]} == {i for i, bad in toxic.items() if bad and i >= 700}
+
+
 WORDS_END = ["en", "ig", "heit", "lich", "ung", "al", "os", "ita", "um", "ex"]
 
 
