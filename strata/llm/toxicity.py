@@ -37,7 +37,9 @@ PRIOR = np.array([-3.0, 5.0, 0.2])
 FIRMNESS = np.array([0.3, 0.3, 3.0])
 #: What one misspelling counts of an exact find. Labels have too few misspellings to learn it from.
 MISSPELLED = 0.8
-_PIECE = re.compile(r"[^\W\d_]+|[\"“”„«»‘’‹›]")
+#: A word and, if one digit or symbol joins it to the next word, that character and the next word.
+_JOINED = re.compile(r"([^\W\d_]+)(?=([^\s\"“”„«»‘’‹›][^\W\d_]+)?)")
+_PIECE = re.compile(_JOINED.pattern + r"|([\"“”„«»‘’‹›])")
 
 
 def _beginnings(text: str) -> dict[str, int]:
@@ -72,7 +74,8 @@ class Detector:
     """Finds terms in texts. Remembers which words are ordinary and which are not.
 
     An ordinary word that looks like a misspelling also clears the words that share its
-    beginning up to two letters after the edit, such as its inflected forms.
+    beginning up to two letters after the edit, such as its inflected forms. Two words with one
+    digit or symbol between them are also looked up as one, which may be a disguised term (``l0ser``).
     """
 
     def __init__(self, terms: list[str], ordinary: list[str], most: int = 1_500_000):
@@ -84,13 +87,17 @@ class Detector:
     def _lookalike(self, word: str) -> str | None:
         """The beginning that tells a misspelling's family, or None if ``word`` misspells no term."""
         term = self.lexicon.misspelled(word)
-        return term and word[:_edited(word, term) + 3]
+        if not term:
+            return None
+        at = _edited(word, term)
+        # If something else than the digit or symbol is the edit, the word before it is a find by itself.
+        return word[:at + 3] if word.isalpha() or not word[at:at + 1].isalpha() else None
 
     def _look(self, words: set[str]) -> None:
         if len(self.clean) > self.most:
             self.clean.clear()
         for w in words:
-            exact = bool(self.lexicon.exact(w))
+            exact = w.isalpha() and bool(self.lexicon.exact(w))
             family = None if exact else self._lookalike(w)
             if exact or (family and family not in self.ordinary):
                 self.found[w] = exact
@@ -100,14 +107,17 @@ class Detector:
     def finds(self, text: str) -> list[tuple[str, bool, bool]]:
         """``(word, exact, quoted)`` for each find, in the text's order."""
         text = text.lower()
-        words = set(WORD.findall(text))
+        words = {w for pair in set(_JOINED.findall(text)) for w in (pair[0], "".join(pair))}
         self._look(words - self.clean - self.found.keys())
         if self.found.keys().isdisjoint(words):
             return []
-        out = []
-        pieces = _PIECE.findall(text)
-        for i, p in enumerate(pieces):
-            if p in self.found:
+        out, used = [], -1
+        found = _PIECE.findall(text)
+        pieces = [word or quote for word, _, quote in found]
+        for i, (word, rest, _) in enumerate(found):
+            p = word + rest if word + rest in self.found else word
+            if p in self.found and i > used:
+                used = i + (p != word)
                 before, after = pieces[max(0, i - WINDOW):i], pieces[i + 1:i + 1 + WINDOW]
                 marked = not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)
                 out.append((p, self.found[p], marked or not REPORTING.isdisjoint(before[-3:])))

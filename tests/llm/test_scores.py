@@ -63,6 +63,15 @@ def test_one_edit_is_a_misspelling():
     assert (lexicon.exact("zwurfig"), lexicon.exact("flozzer"), lexicon.exact("flozzers")) == ("zwurf*", "flozzer", None)
 
 
+def test_disguised_terms_are_found():
+    d = toxicity.Detector(["grobnik"], ["grob-ik"])
+    for word in ("gr0bnik", "gro*nik", "grob-nik", "gr_bnik"):
+        assert d.finds(f"you,{word}!! go") == [(word, False, False)]
+    for text in ("grob-ik", "gr0bn1k", "gr 0bnik", "river-bank 4you"):
+        assert d.finds(text) == []
+    assert d.finds("grobnik-like") == [("grobnik", True, False)]
+
+
 def test_quotation_is_not_abuse():
     d = toxicity.Detector(["grobnik"], ["grobnin"])
     assert d.finds('you grobnik and you grobnic, not grobnin') == [("grobnik", True, False), ("grobnic", False, False)]
