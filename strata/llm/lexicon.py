@@ -9,8 +9,10 @@ class Lexicon:
 
     Terms are whole words (``loser``) or stems that any ending may follow (``idiot*``). A word
     misspells a whole-word term if one edit turns it into the term: a letter added, dropped or
-    changed. Terms under ``shortest`` letters and stems have no misspellings, as too many
-    ordinary words are one edit away.
+    changed. It misspells a stem if one edit turns its beginning into the stem. The stem's last
+    letter may then only be changed to a digit or symbol, as any other word that shares the
+    letters before it (``idiom``) would count. Terms and stems under ``shortest`` letters have no
+    misspellings, as too many ordinary words are one edit away.
     """
 
     def __init__(self, terms: Iterable[str], shortest: int = 5):
@@ -23,9 +25,20 @@ class Lexicon:
             for letter in t:
                 node = node.setdefault(letter, {})
             node[""] = t
+        stems = [t for t in self.stems if len(t) >= shortest]
+        for t in stems:
+            node = self.trie
+            for letter in t[:-1]:
+                node = node.setdefault(letter, {})
+            node.setdefault("*", []).append(t)
         # One edit leaves either the first or the second half of a term as it is.
-        self.heads = tuple({t[:len(t) // 2] for t in long})
+        self.heads = tuple({t[:len(t) // 2] for t in long + stems})
         self.tails = tuple({t[len(t) // 2:] for t in long})
+        # The second half of a stem, by the places where it may start.
+        self.inner: dict[int, tuple[str, ...]] = {}
+        for t in stems:
+            for at in range(len(t) // 2 - 1, len(t) // 2 + 2):
+                self.inner[at] = self.inner.get(at, ()) + (t[len(t) // 2:],)
 
     def exact(self, word: str) -> str | None:
         if word in self.whole:
@@ -38,7 +51,8 @@ class Lexicon:
         The automaton's state after some letters of a term is a row of edit distances to the
         beginnings of ``word``; branches of the trie whose state can't accept any more are left.
         """
-        if not (word.startswith(self.heads) or word.endswith(self.tails)):
+        if not (word.startswith(self.heads) or word.endswith(self.tails)
+                or any(word.startswith(tails, at) for at, tails in self.inner.items())):
             return None
         todo = [(self.trie, tuple(min(i, 2) for i in range(len(word) + 1)))]
         found = []
@@ -46,8 +60,12 @@ class Lexicon:
             node, row = todo.pop()
             if "" in node and row[-1] == 1:
                 found.append(node[""])
+            for stem in node.get("*", ()):
+                if not word.startswith(stem) and any(
+                        (edits == 1 and w == stem[-1]) or (edits == 0 and not w.isalpha()) for edits, w in zip(row, word)):
+                    found.append(stem + "*")
             for letter, below in node.items():
-                if not letter:
+                if letter in ("", "*"):
                     continue
                 state = [min(2, row[0] + 1)]
                 for i, other in enumerate(word):

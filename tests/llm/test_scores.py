@@ -63,6 +63,15 @@ def test_one_edit_is_a_misspelling():
     assert (lexicon.exact("zwurfig"), lexicon.exact("flozzer"), lexicon.exact("flozzers")) == ("zwurf*", "flozzer", None)
 
 
+def test_stems_have_misspellings():
+    d = toxicity.Detector(["grobnik*", "zwu*"], ["globniks"])
+    for word in ("grobnks", "grobbniken", "gr0bniks", "robnikig", "grobni*s"):
+        assert d.finds(word) == [(word, False, False)]
+    for word in ("grobnis", "grobni", "grbnks", "globniken", "zwo", "river"):
+        assert d.finds(word) == []
+    assert d.finds("grobniks grobnik-like") == [("grobniks", True, False), ("grobnik", True, False)]
+
+
 def test_disguised_terms_are_found():
     d = toxicity.Detector(["grobnik"], ["grob-ik"])
     for word in ("gr0bnik", "gro*nik", "grob-nik", "gr_bnik"):
