@@ -21,6 +21,10 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
 #: Separators between the entries of a menu or a path.
 _NAVIGATION = re.compile(r"\s[|>»›·•]\s|\s::\s")
+#: A line of one to four plain words without closing punctuation, as menus have them.
+_ENTRY = re.compile(r"\s*+[^\W\d_][\w'’&/-]*+(?:[ \t]++[\w'’&/-]++){0,3}+\s*+$")
+#: Words that an entry of a menu has at most on average, and entries on lines of their own that make a menu.
+_ENTRY_WORDS, _ENTRIES = 4, 4
 #: Short lines of these kinds come from a page's frame, not from its text.
 _BOILERPLATE = re.compile(
     r"cookie|privacy policy|terms of (?:use|service)|all rights reserved|sign (?:in|up)\b|log ?in\b|subscribe|newsletter|"
@@ -59,16 +63,43 @@ def repeated_words(words: list[str]) -> int:
     return int((np.cumsum(marked) > 0).sum())
 
 
+def is_menu(line: str, n: int) -> bool:
+    """Whether separators divide a line of ``n`` words, themselves included, into short entries.
+
+    Entries of more than a word or two could also be a sentence with signs in it, which has an end.
+    """
+    signs = len(_NAVIGATION.findall(line))
+    return n >= 3 and signs * 3 > n or (
+        signs >= 2 and n - signs <= _ENTRY_WORDS * (signs + 1) and not line.rstrip().endswith((".", "!", "?", "…", ";", ":")))
+
+
+def menu_lines(lines: list[str]) -> set[int]:
+    """The places of lines in menus that have an entry on each line, with or without empty lines between.
+
+    Entries after a line that ends with a colon are a list that belongs to the text.
+    """
+    out, run, before = set(), [], ""
+    for i, line in enumerate([*lines, "."]):
+        if _ENTRY.match(line):
+            run.append(i)
+        elif line.strip():
+            if len(run) >= _ENTRIES and not before.endswith(":"):
+                out.update(run)
+            run, before = [], line.rstrip()
+    return out
+
+
 def line_fault(line: str, words: list[str]) -> str | None:
     """The rule that a line with words fails, or None."""
     n = len(words)
-    if n >= 3 and len(_NAVIGATION.findall(line)) * 3 > n:
+    if is_menu(line, n):
         return "navigation"
     if n <= 12 and _BOILERPLATE.search(line):
         return "boilerplate"
     if 2 * sum(map(bool, map(_SYMBOL.search, words))) > n:
         return "symbols"
-    if n >= 3 and 2 * sum(w[-2:] in ("!!", "??", "?!", "!?") for w in words) > n:
+    shouts = sum(w[-2:] in ("!!", "??", "?!", "!?") for w in words)
+    if n >= 3 and 2 * shouts > n or shouts >= 3 and 5 * shouts > n:
         return "punctuation"
     if n >= 5 and 2 * sum(map(eq, words, words[1:])) > n:
         return "stutter"
@@ -86,7 +117,9 @@ def clean(text: str, fewest: int = 10, most_repeated: int = 20, most_lost: int =
     repeated = repeated_words(words)
     seen: set[str] = set()
     kept_lines, lost, twice, faults = [], 0, 0, []
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    menus = menu_lines(lines)
+    for i, line in enumerate(lines):
         own = _WORD.findall(line)
         if not own:
             kept_lines.append(line)
@@ -94,7 +127,7 @@ def clean(text: str, fewest: int = 10, most_repeated: int = 20, most_lost: int =
         again = line in seen
         twice += again
         seen.add(line)
-        fault = "repeated" if again and len(own) >= 10 else line_fault(line, own)
+        fault = "repeated" if again and len(own) >= 10 else line_fault(line, own) or ("navigation" if i in menus else None)
         if fault:
             lost += len(own)
             faults.append(fault)

@@ -60,6 +60,35 @@ def test_failing_lines_go_and_documents_that_lose_too_much():
     assert not got["base_failed"] and not got["kept"] and got["clean_text"] == ""
 
 
+def test_menus_with_several_words_an_entry():
+    entries = ["About us", "Contact us", "Our team", "Latest news", "Find a shop", "Opening hours"]
+    for menu in (" | ".join(entries), "\n".join(entries), "\n\n".join(entries), "Buy now!! Best price ever!! Only today!! Call the shop"):
+        got = dict(zip([n for n, _ in line_rules.FIELDS], line_rules.clean(menu)))
+        assert not got["base_failed"] and not got["kept"] and not got["clean_text"].strip()
+
+
+def test_prose_headings_and_lists_stay():
+    text = """The old mill
+
+How it works
+Water turns the wheel, and the wheel turns the stone.
+If a > b and b > c then a > c holds.
+What a day!! We saw the river, the bridge and all of the mills.
+
+You need:
+Flour
+Fresh yeast
+Warm water
+Sea salt
+
+- two bowls
+- one spoon
+- a towel
+- an oven"""
+    got = dict(zip([n for n, _ in line_rules.FIELDS], line_rules.clean(text)))
+    assert got["kept"] and got["faults"] == [] and got["clean_text"] == text
+
+
 def test_line_rules_on_odd_rows(odd_docs, no_docs):
     rows = {r["doc_id"]: r for r in line_rules.apply_line_rules(odd_docs).collect()}
     assert (rows[0]["n_words"], rows[0]["base_failed"], rows[0]["kept"]) == (0, True, False) and rows[6]["kept"]
