@@ -6,7 +6,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, licenses, line_rules, mixture, quality, sharding, simhash, token_counts, token_store, toxicity
+from strata.llm import (centroids, decontaminate, language_model, licenses, line_rules, mixture, quality, sharding, simhash, spelling,
+                        token_counts, token_store, toxicity)
 from strata.sources.workspace import new_work_path
 
 
@@ -84,3 +85,21 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
     raw = F.coalesce(F.col("text"), F.lit(""))
     return shards.select("doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw.cast("binary")).alias("text_crc32"),
                          F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding's cluster among 16, after three rounds."""
+    return centroids.cluster_vectors(table(spark, root, "embeddings"), k=16, rounds=3)
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every longer word of the documents and the word that it is a spelling variant of."""
+    return spelling.group_spellings(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability. Documents of every tenth fold are held out from learning."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs, _fold(10) != 0)
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
