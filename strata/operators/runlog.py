@@ -6,13 +6,17 @@ which stages of each run day still need to run.
 """
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from strata.functions import utc_date
+from strata.sources.files import append_table, read_table, table_exists
 
 # The stages of one daily run, in execution order: (layer, entity).
 RUN_STAGES = [
@@ -112,3 +116,38 @@ def append_audit_records(log: DataFrame | None, outcomes: DataFrame, created_at=
     return (numbered.withColumn("log_id", F.col("__seq").cast("long") + base)
             .withColumn("created_at", stamp)
             .select(*AUDIT_COLUMNS))
+
+
+def record_outcomes(spark: SparkSession, audit_path: str, outcomes: Sequence[dict]) -> None:
+    """Append audit records for ``outcomes`` to the audit table, ids continuing the log.
+
+    The log's greatest id is read first (one aggregate), so the append never reads the
+    table it writes.
+    """
+    base = 0
+    if table_exists(spark, audit_path):
+        base = read_table(spark, audit_path).agg(F.max("log_id")).first()[0] or 0
+    append_table(spark, append_audit_records(None, outcomes_frame(spark, outcomes), base_id=base), audit_path)
+
+
+@dataclass
+class Run:
+    """What a job reports of itself while it runs."""
+    rows: int | None = None
+    outcome: dict | None = None
+
+
+@contextmanager
+def audited(spark: SparkSession, audit_path: str, pipeline_name: str, layer: str, entity: str) -> Iterator[Run]:
+    """Append one audit record for the job inside: a success with the rows it reports, or its error."""
+    run, start = Run(), dt.datetime.now(dt.timezone.utc)
+    error = None
+    try:
+        yield run
+    except BaseException as e:  # a stopped run is a failed one too
+        error = f"{type(e).__name__}: {e}"
+        raise
+    finally:
+        run.outcome = dict(pipeline_name=pipeline_name, layer=layer, entity=entity, run_start=start, run_end=dt.datetime.now(dt.timezone.utc),
+                           status="FAILED" if error else "SUCCESS", rows_processed=None if error else run.rows, error_message=error)
+        record_outcomes(spark, audit_path, [run.outcome])

@@ -1,12 +1,13 @@
 """Bronze landing: raw files to an append-only table with lineage and a row-count check.
 
-Beside each bronze table stands a ledger of landed files, files without rows included. A
-run lands the files that the ledger lacks, so a file lands exactly once however often the
-job runs. File lists stay in Spark. A run fails if a listed file was left out of the batch,
-or if a file has fewer rows stored than ``floor(rows read * (1 - tolerance))``.
+Files land in batches. Before anything is stored, a batch gets a name and the list of its
+files, and its rows go to a table partition of its own. A run that stops leaves an open batch.
+The next run stores it again from the same files, which replaces whatever the stopped run left
+in its partition and touches no other. So a stop at any point loses and repeats nothing.
 """
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,7 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions import utc_date
 from strata.operators.quality import row_count_gate, row_count_report_from_counts
-from strata.sources.files import (append_table, csv_options, json_options, json_records, list_files, read_landed_folder,
+from strata.operators.runlog import audited
+from strata.sources import journal
+from strata.sources.files import (csv_options, json_options, json_records, list_files, overwrite_table, read_landed_folder,
                                   read_table, table_exists, text_schema)
 from strata.sources.workspace import new_work_path
 
@@ -24,8 +27,9 @@ ORDER_FILE_COLUMNS = ["order_id", "customer_id", "order_date", "product_name", "
 BRONZE_ORDER_COLUMNS = ORDER_FILE_COLUMNS + ["_ingestion_timestamp", "_source_file", "_layer"]
 BRONZE_EVENT_COLUMNS = ["event_id", "user_id", "event_type", "page_url", "event_timestamp", "session_id",
                         "app_version", "context", "_ingestion_timestamp", "_source_file", "_layer"]
-# Partition column of bronze tables: the UTC day a file landed.
+# Partition columns of bronze tables: the UTC day a file landed, and the batch it landed in.
 INGESTION_DATE = "_ingestion_date"
+BATCH = "_batch"
 
 
 @dataclass
@@ -38,72 +42,152 @@ class LandingResult:
 
 
 def ledger_path(bronze_path: str) -> str:
-    """Where the ledger of a bronze table's landed files is."""
+    """Where the file lists of a bronze table's batches are, a partition for each."""
     return bronze_path.rstrip("/") + "_files"
 
 
-def _stored_files(spark: SparkSession, bronze_path: str, since: int) -> DataFrame:
-    """Rows by file of the bronze table, of files that arrived from ``since`` on."""
-    rows = read_table(spark, bronze_path).where(F.col("_ingestion_timestamp") >= F.timestamp_seconds(F.lit(since)))
-    return rows.groupBy(F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+def batches_path(bronze_path: str) -> str:
+    """Where it is noted which batches were begun and which are done."""
+    return bronze_path.rstrip("/") + "_batches"
+
+
+def audit_path(bronze_path: str) -> str:
+    """The audit log of landings for which no other log is named."""
+    return bronze_path.rstrip("/") + "_audit"
+
+
+def listed_files(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The files of all batches: ``path``, ``modified`` and ``_batch``."""
+    ledger, begun = ledger_path(bronze_path), journal.steps(spark, batches_path(bronze_path))
+    if begun.isEmpty():
+        return spark.createDataFrame([], f"path string, modified timestamp, {BATCH} string")
+    return read_table(spark, ledger).join(begun.select(F.col("step").alias(BATCH)), BATCH, "left_semi").select("path", "modified", BATCH)
+
+
+def begin_batch(spark: SparkSession, bronze_path: str, files: DataFrame) -> str:
+    """Write down a new batch of ``files`` (``path``, ``modified``) and return its name."""
+    batch = journal.new_step()
+    files.select("path", "modified").write.mode("overwrite").parquet(f"{ledger_path(bronze_path)}/{BATCH}={batch}")
+    journal.note(spark, batches_path(bronze_path), batch, "begun")
+    return batch
 
 
-def land_files(spark: SparkSession, landing_root: str, raw_path: str, glob: str, bronze_path: str, source_format: str,
-               options: dict, schema: StructType | None = None, partition_by_ingestion_date: bool = True,
-               tolerance: float = 0.01, until=None) -> LandingResult:
-    """Append the files under ``raw_path`` that the ledger lacks to bronze, with lineage.
+def landed_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze table without the rows of a batch that isn't done."""
+    rows = read_table(spark, bronze_path, merge_schema=True)
+    left = [batch for batch, _ in journal.open_steps(spark, batches_path(bronze_path))]
+    return rows.where(~F.col(BATCH).isin(left)) if left else rows
 
-    ``schema`` names the fields to expect; JSON files may have more, which then widen the
-    table. ``until`` leaves later files for another run.
+
+@dataclass(frozen=True)
+class Source:
+    """Where the files of one feed are, and how they are read.
+
+    ``schema`` names the fields that get a column; JSON records keep all others in a map.
     """
-    ledger = ledger_path(bronze_path)
-    files = list_files(spark, landing_root, raw_path, glob)
-    if until is not None:
-        files = files.where(F.col("modified") <= F.lit(until))
-    if table_exists(spark, ledger):
-        files = files.join(read_table(spark, ledger).select("path"), "path", "left_anti")
-    files = _kept(files.withColumn("since", F.unix_timestamp("modified")), "new-files")
-    earliest = files.agg(F.min("since")).first()[0]
-    if earliest is None:
-        return LandingResult(0, 0, 0, None)
-    if table_exists(spark, bronze_path):  # a run that stopped before it wrote the ledger
-        there = files.join(_stored_files(spark, bronze_path, earliest), "path")
-        caught = _kept(there.select("path", "modified", "rows"), "caught-files")
-        caught.write.mode("append").parquet(ledger)
-        files = _kept(files.join(caught, "path", "left_anti"), "new-files")
-    n, earliest = files.agg(F.count(F.lit(1)), F.min("since")).first()
-    if not n:
-        return LandingResult(0, 0, 0, None)
-    seen = list_files(spark, landing_root, raw_path, glob, earliest).join(files, "path", "left_semi").count()
+    raw_path: str
+    glob: str
+    source_format: str
+    options: dict
+    schema: StructType | None = None
+    by_date: bool = True
+
+    @property
+    def partitions(self) -> list[str]:
+        return [INGESTION_DATE, BATCH] if self.by_date else [BATCH]
+
+    def read(self, spark: SparkSession, landing_root: str, since: int) -> DataFrame:
+        """Rows of the files that arrived from ``since`` (epoch seconds) on, with lineage."""
+        if self.source_format != "json":
+            return read_landed_folder(spark, landing_root, self.raw_path, self.glob, since, self.source_format, self.options, self.schema)
+        multi_line = self.options.get("multiLine", "true") == "true"
+        text = read_landed_folder(spark, landing_root, self.raw_path, self.glob, since, "text", {"wholetext": str(multi_line).lower()})
+        return json_records(text, self.schema or StructType([]), multi_line)
+
+
+def _counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _land_batch(spark: SparkSession, landing_root: str, source: Source, bronze_path: str, batch: str, tolerance: float) -> LandingResult:
+    """Store the files of a begun batch in its partition, check each one's rows and note it as done."""
+    files = read_table(spark, f"{ledger_path(bronze_path)}/{BATCH}={batch}")
+    n, earliest = files.agg(F.count(F.lit(1)), F.min(F.unix_timestamp("modified"))).first()
+    seen = list_files(spark, landing_root, source.raw_path, source.glob, earliest).join(files, "path", "left_semi").count()
     if seen != n:
-        raise RuntimeError(f"{n - seen} of {n} new files under {raw_path} would be left out of the batch")
+        raise RuntimeError(f"{n - seen} of {n} files under {source.raw_path} are gone before they were landed")
     wanted = files.select(F.col("path").alias("_source_file"))
-    if source_format == "json":
-        multi_line = options.get("multiLine", "true") == "true"
-        raw = read_landed_folder(spark, landing_root, raw_path, glob, earliest, "text", {"wholetext": str(multi_line).lower()})
-        raw = raw.join(wanted, "_source_file", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        batch = json_records(raw, schema or StructType([]), multi_line)
-    else:
-        raw = batch = read_landed_folder(spark, landing_root, raw_path, glob, earliest, source_format, options, schema) \
-            .join(wanted, "_source_file", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    partition_by = []
-    if partition_by_ingestion_date:
-        batch = batch.withColumn(INGESTION_DATE, utc_date(F.col("_ingestion_timestamp")))
-        partition_by = [INGESTION_DATE]
+    rows = source.read(spark, landing_root, earliest).join(wanted, "_source_file", "left_semi").withColumn(BATCH, F.lit(batch))
+    if source.by_date:
+        rows = rows.withColumn(INGESTION_DATE, utc_date(F.col("_ingestion_timestamp")))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        read = batch.groupBy(F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
-        landed = _kept(files.join(read, "path", "left").select("path", "modified", F.coalesce("rows", F.lit(0)).alias("rows")), "landed-files")
-        append_table(spark, batch, bronze_path, partition_by)
+        expected = _kept(_counts(rows).select(F.col("path").alias("_source_file"), F.col("rows").alias("expected_count")), "landed-files")
+        written = overwrite_table(rows, bronze_path, source.partitions, only_partitions=True)
     finally:
-        raw.unpersist()
-    expected = landed.where("rows > 0").select(F.col("path").alias("_source_file"), F.col("rows").alias("expected_count"))
-    stored = read_table(spark, bronze_path).where(F.col("_ingestion_timestamp") >= F.timestamp_seconds(F.lit(earliest))) \
-        .select("_source_file").join(expected, "_source_file", "left_semi")
+        rows.unpersist()
+    if not written:  # files without rows
+        journal.note(spark, batches_path(bronze_path), batch, "done")
+        return LandingResult(n, 0, 0, None)
+    stored = read_table(spark, bronze_path).where(F.col(BATCH) == batch).select("_source_file")
     report = _kept(row_count_report_from_counts(expected, stored, ["_source_file"], tolerance), "landing-report")
     row_count_gate(report)
-    landed.write.mode("append").parquet(ledger)
-    totals = report.agg(F.sum("expected_count").alias("r"), F.sum("actual_count").alias("w")).first()
-    return LandingResult(n, int(totals["r"] or 0), int(totals["w"] or 0), report)
+    journal.note(spark, batches_path(bronze_path), batch, "done")
+    read, stored = report.agg(F.sum("expected_count"), F.sum("actual_count")).first()
+    return LandingResult(n, int(read), int(stored), report)
+
+
+def _take_stock(spark: SparkSession, landing_root: str, source: Source, bronze_path: str, files: DataFrame) -> DataFrame:
+    """Deal with rows in the table whose ``files`` no batch lists, as in a table that was copied or
+    filled by other means.
+
+    Files that are there whole are listed as a batch that is done. Of files that are there in
+    part, the table partitions they are in are stored anew without them, so that they can land.
+    Returns the files that are left to land.
+    """
+    if not table_exists(spark, bronze_path) or files.isEmpty():
+        return files
+    earliest = files.agg(F.min(F.unix_timestamp("modified"))).first()[0]
+    table = read_table(spark, bronze_path)
+    if not set(source.partitions) <= set(table.columns):
+        raise ValueError(f"{bronze_path} is no landing table: it needs the partition columns {source.partitions}")
+    there = table.where(F.col("_ingestion_timestamp") >= F.timestamp_seconds(F.lit(earliest))).select("_source_file").groupBy(
+        F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("stored")).join(files, "path")
+    there = _kept(there, "unlisted-files")
+    if there.isEmpty():
+        return files
+    own = _counts(source.read(spark, landing_root, earliest).join(there.select(F.col("path").alias("_source_file")), "_source_file", "left_semi"))
+    judged = _kept(there.join(own, "path", "left").select("path", "modified", (F.col("stored") == F.coalesce("rows", F.lit(0))).alias("whole")), "unlisted-files")
+    partial = judged.where("not whole").select(F.col("path").alias("_source_file"))
+    if not partial.isEmpty():
+        columns = source.partitions
+        for part in table.join(partial, "_source_file", "left_semi").select(*columns).distinct().collect():
+            inside = " and ".join(f"{c} = '{part[c]}'" for c in columns)
+            rest = _kept(table.where(inside).join(partial, "_source_file", "left_anti").drop(*columns), "whole-files")
+            rest.write.mode("overwrite").parquet("/".join([bronze_path.rstrip("/"), *(f"{c}={part[c]}" for c in columns)]))
+    whole = judged.where("whole")
+    if not whole.isEmpty():
+        journal.note(spark, batches_path(bronze_path), begin_batch(spark, bronze_path, whole), "done")
+    return files.join(whole, "path", "left_anti")
+
+
+def land_files(spark: SparkSession, landing_root: str, source: Source, bronze_path: str, tolerance: float = 0.01, until=None) -> LandingResult:
+    """Store the files of ``source`` that no batch has yet, after any batch that a stopped run left.
+
+    Fails if a file has fewer rows stored than ``floor(rows read * (1 - tolerance))``. ``until``
+    leaves later files for another run.
+    """
+    results = [_land_batch(spark, landing_root, source, bronze_path, batch, tolerance)
+               for batch, _ in journal.open_steps(spark, batches_path(bronze_path))]
+    files = list_files(spark, landing_root, source.raw_path, source.glob)
+    if until is not None:
+        files = files.where(F.col("modified") <= F.lit(until))
+    new = _kept(files.join(listed_files(spark, bronze_path), "path", "left_anti"), "new-files")
+    new = _take_stock(spark, landing_root, source, bronze_path, new)
+    if not new.isEmpty():
+        results.append(_land_batch(spark, landing_root, source, bronze_path, begin_batch(spark, bronze_path, new), tolerance))
+    return LandingResult(sum(r.files for r in results), sum(r.rows_read for r in results), sum(r.rows_written for r in results),
+                         results[-1].report if results else None)
 
 
 def _kept(df: DataFrame, label: str) -> DataFrame:
@@ -113,11 +197,18 @@ def _kept(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def orders_source(raw_path: str = "landing/orders") -> Source:
+    """Order CSV files with a header row; every column is text."""
+    return Source(raw_path, "*.csv", "csv", csv_options(True), text_schema(ORDER_FILE_COLUMNS))
+
+
 def land_orders(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/orders",
-                until=None) -> LandingResult:
-    """Land new order CSV files (header row, every column as text) into bronze."""
-    return land_files(spark, landing_root, raw_path, "*.csv", bronze_path, "csv", csv_options(True),
-                      text_schema(ORDER_FILE_COLUMNS), until=until)
+                until=None, audit_log: str | None = None) -> LandingResult:
+    """Land new order files into bronze, with an audit record of the run."""
+    with audited(spark, audit_log or audit_path(bronze_path), "land_orders", "bronze", "orders") as run:
+        result = land_files(spark, landing_root, orders_source(raw_path), bronze_path, until=until)
+        run.rows = result.rows_written
+    return result
 
 
 # Fields that every event table has, whether or not the landed files carry them yet.
@@ -128,18 +219,24 @@ EVENT_RECORD_SCHEMA = StructType([
                                         StructField("referrer", StringType(), True)]), True)])
 
 
+def events_source(raw_path: str = "landing/events", schema: StructType = EVENT_RECORD_SCHEMA) -> Source:
+    """Event JSON files, an array of objects each. Their table is not split by day, only by batch."""
+    return Source(raw_path, "*.json", "json", json_options(True), schema, by_date=False)
+
+
 def land_events(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/events",
-                until=None, schema=EVENT_RECORD_SCHEMA) -> LandingResult:
-    """Land new event JSON files (one array of objects per file) into bronze.
+                until=None, schema: StructType = EVENT_RECORD_SCHEMA, audit_log: str | None = None) -> LandingResult:
+    """Land new event files into bronze, with an audit record of the run.
 
-    The columns are the fields of ``schema`` and every other field that the files have; a
-    field first seen in a batch widens the table."""
-    return land_files(spark, landing_root, raw_path, "*.json", bronze_path, "json", json_options(True), schema,
-                      partition_by_ingestion_date=False, until=until)
+    The fields of ``schema`` are columns, and all other fields are in the map ``other_fields``.
+    """
+    with audited(spark, audit_log or audit_path(bronze_path), "land_events", "bronze", "events") as run:
+        result = land_files(spark, landing_root, events_source(raw_path, schema), bronze_path, until=until)
+        run.rows = result.rows_written
+    return result
 
 
-def bronze_rows(spark: SparkSession, bronze_path: str, columns: list[str]) -> DataFrame:
-    """The bronze table with its contract columns (partition column dropped); schemas of
-    batches landed at different times are merged."""
-    df = read_table(spark, bronze_path, merge_schema=True)
+def bronze_rows(spark: SparkSession, bronze_path: str, columns: Sequence[str]) -> DataFrame:
+    """The given columns of a bronze table's landed rows."""
+    df = landed_rows(spark, bronze_path)
     return df.select(*[c for c in columns if c in df.columns])

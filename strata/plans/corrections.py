@@ -3,13 +3,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.accounting import landing_balance, withdrawn_records
 from strata.operators.cleanse import (clean_events, clean_orders, normalise_events, normalise_orders, silver_events_rows,
                                       silver_orders_rows, valid_event, valid_order)
-from strata.plans.jobs import GOLD_BUILDERS, INGESTED_AT, gold_job, record_outcomes
+from strata.functions import utc_date
+from strata.operators.runlog import audited
+from strata.plans import bronze as landing
+from strata.plans.jobs import GOLD_BUILDERS, INGESTED_AT, RunLayout, gold_job
+from strata.sources import journal
 from strata.sources.files import overwrite_table, read_table
 
 
@@ -24,29 +28,47 @@ def reconcile_layers(spark: SparkSession, landed: dict[str, DataFrame], bronze:
         landing_balance(landed["events"], events, read_table(spark, silver["events"]), "event_id", "events"))
 
 
+def _keep_out(spark: SparkSession, old: str, new: str, rows: DataFrame, gone: Column, partitions: list[str]) -> None:
+    """Write the bronze table ``new`` without the rows that are ``gone``, as a table that landing runs go on with.
+
+    Its file lists name all files of ``old``, withdrawn ones too, so that none of them lands again.
+    """
+    if landing.BATCH not in rows.columns:  # a table that wasn't landed here: all its files are one batch
+        rows = rows.withColumn(landing.BATCH, F.lit("b0"))
+    if landing.INGESTION_DATE in partitions:
+        rows = rows.withColumn(landing.INGESTION_DATE, utc_date(F.col(INGESTED_AT)))
+    listed = landing.listed_files(spark, old)
+    held = rows.groupBy(F.col("_source_file").alias("path")).agg(F.min(INGESTED_AT).alias("modified"))
+    files = listed.select("path", "modified").unionByName(held.join(listed, "path", "left_anti"))
+    overwrite_table(rows.where(~gone), new, partitions)
+    kept = [r[0] for r in read_table(spark, new).select(landing.BATCH).distinct().collect()]
+    journal.note(spark, landing.batches_path(new), [landing.begin_batch(spark, new, files), *kept], "done")
+
+
 def withdraw_deliveries(spark: SparkSession, bronze: dict[str, str], start: dt.datetime, end: dt.datetime, out: str,
                         audit_log: str, run_time: dt.datetime) -> DataFrame:
     """Write all layers anew under ``out`` as if the files landed in [``start``, ``end``) never had.
 
-    Returns the silver records that changed. The tables read stay as they are; the new ones
-    are ``bronze_orders``, ``silver_orders``, ``daily_sales`` and so on. Doing it again to the
-    new tables changes nothing.
+    Returns the silver records that changed. The tables read stay as they are. The new ones are at
+    ``bronze/orders``, ``silver/orders``, ``gold/daily_sales`` and so on, partitioned as the daily run
+    has them, which can go on with them: files that it landed before, withdrawn ones included, don't
+    land again. Withdrawing again from the new tables changes nothing.
     """
-    began, run_ts = dt.datetime.now(dt.timezone.utc), F.lit(run_time).cast("timestamp")
-    gone = (F.col(INGESTED_AT) >= F.lit(start)) & (F.col(INGESTED_AT) < F.lit(end))
-    path = {n: f"{out.rstrip('/')}/{n}" for n in ["bronze_orders", "bronze_events", "silver_orders", "silver_events", *GOLD_BUILDERS]}
-    orders, events = read_table(spark, bronze["orders"]), read_table(spark, bronze["events"], merge_schema=True)
-    overwrite_table(orders.where(~gone), path["bronze_orders"])
-    overwrite_table(events.where(~gone), path["bronze_events"])
-    overwrite_table(silver_orders_rows(read_table(spark, path["bronze_orders"]), INGESTED_AT, run_ts), path["silver_orders"])
-    overwrite_table(silver_events_rows(read_table(spark, path["bronze_events"]), INGESTED_AT, run_ts), path["silver_events"])
-    for name in GOLD_BUILDERS:
-        gold_job(spark, name, path["silver_orders"], path["silver_events"], path[name], run_ts)
-    changed = withdrawn_records(clean_orders(orders), "order_id", INGESTED_AT, gone, "orders").unionByName(
-        withdrawn_records(clean_events(events), "event_id", INGESTED_AT, gone, "events"))
-    overwrite_table(changed, f"{out.rstrip('/')}/changed_records")
-    changed = read_table(spark, f"{out.rstrip('/')}/changed_records")
-    record_outcomes(spark, audit_log, [dict(
-        pipeline_name="withdraw_deliveries", layer="bronze", entity="orders and events", run_start=began,
-        run_end=dt.datetime.now(dt.timezone.utc), status="SUCCESS", rows_processed=changed.count(), error_message=None)])
-    return changed
+    with audited(spark, audit_log, "withdraw_deliveries", "bronze", "orders and events") as run:
+        run_ts = F.lit(run_time).cast("timestamp")
+        gone = (F.col(INGESTED_AT) >= F.lit(start)) & (F.col(INGESTED_AT) < F.lit(end))
+        at = RunLayout("", out).table
+        orders, events = read_table(spark, bronze["orders"]), read_table(spark, bronze["events"], merge_schema=True)
+        _keep_out(spark, bronze["orders"], at("bronze", "orders"), orders, gone, landing.orders_source().partitions)
+        _keep_out(spark, bronze["events"], at("bronze", "events"), events, gone, landing.events_source().partitions)
+        silver = at("silver", "orders"), at("silver", "events")
+        overwrite_table(silver_orders_rows(read_table(spark, at("bronze", "orders")), INGESTED_AT, run_ts), silver[0], ["order_date"])
+        overwrite_table(silver_events_rows(read_table(spark, at("bronze", "events")), INGESTED_AT, run_ts), silver[1], ["event_type"])
+        done = journal.steps(spark, landing.batches_path(at("bronze", "orders"))).select("step").collect()
+        journal.note(spark, f"{silver[0]}_taken", [r[0] for r in done], "done")
+        for name in GOLD_BUILDERS:
+            gold_job(spark, name, *silver, at("gold", name), run_ts)
+        changed = withdrawn_records(clean_orders(orders), "order_id", INGESTED_AT, gone, "orders").unionByName(
+            withdrawn_records(clean_events(events), "event_id", INGESTED_AT, gone, "events"))
+        run.rows = overwrite_table(changed, f"{out.rstrip('/')}/changed_records")
+    return read_table(spark, f"{out.rstrip('/')}/changed_records")

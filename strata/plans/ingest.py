@@ -1,27 +1,23 @@
-"""Metadata-driven landing, restart of an interrupted landing, and gold export.
-
-``ingest_from_specs`` lands every enabled source named in a spec table with its own
-format and options, with no code per source. ``resume_landing`` repairs a bronze table
-left by a stopped run: files whose rows are only partly present are re-landed whole in
-place of their partial rows, then the remaining files land as usual.
-"""
+"""Metadata-driven landing, restart of an interrupted landing, and gold export."""
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from strata.functions import utc_date
+from strata.operators.runlog import audited, record_outcomes
 from strata.operators.serving import SERVING_TABLES, cast_to_serving
 from strata.plans import bronze
-from strata.sources.files import csv_options, json_options, read_landed, read_table, table_exists, text_schema
-from strata.sources.workspace import new_work_path
+from strata.sources.files import csv_options, json_options, read_table, text_schema
 
-LANDED_TYPE = StructType([StructField("entity", StringType(), False), StructField("rows_landed", LongType(), False),
-                          StructField("files_landed", LongType(), False)])
+LANDED_TYPE = StructType([StructField("entity", StringType(), False), StructField("rows_landed", LongType()),
+                          StructField("files_landed", LongType())])
 
 _GLOBS = {"csv": "*.csv", "json": "*.json", "parquet": "*.parquet"}
 
@@ -36,25 +32,44 @@ def spec_options(spec: dict) -> dict:
     return {}
 
 
+def spec_source(spec: dict) -> bronze.Source:
+    """What one source spec says about its files. The columns that it names are those of JSON
+    records; their other fields are kept in a map."""
+    named = dict.fromkeys([*(spec.get("key_columns") or []), *(spec.get("critical_columns") or [])])
+    fmt = spec["source_format"]
+    return bronze.Source(spec["raw_path"], _GLOBS.get(fmt, "*"), fmt, spec_options(spec), text_schema(list(named)) if fmt == "json" else None, by_date=False)
+
+
 def ingest_from_specs(spark: SparkSession, specs: DataFrame, landing_root: str, bronze_root: str,
-                      tolerance: float = 0.01) -> DataFrame:
-    """Land each enabled spec's new files into ``bronze_root/<entity>`` with lineage and
-    a row-count check; disabled specs are skipped even when files exist. Returns rows
-    and files landed per enabled entity (zero when nothing was new)."""
+                      tolerance: float = 0.01, audit_log: str | None = None, at_once: int = 8) -> DataFrame:
+    """Land each enabled spec's new files into ``bronze_root/<entity>``, ``at_once`` sources at a time.
+
+    Disabled specs are skipped even when files exist. Returns rows and files landed per enabled
+    entity: zero when nothing was new, null when its landing failed. A failure doesn't stop the
+    other sources; its error is in the audit log, by default ``bronze_root/audit``, where each
+    entity gets a record.
+    """
+    log = audit_log or f"{bronze_root.rstrip('/')}/audit"
+    outcomes: list[dict] = []
+
+    def land(spec: dict) -> tuple[str, int | None, int | None]:
+        run, start, error = bronze.LandingResult(0, 0, 0, None), dt.datetime.now(dt.timezone.utc), None
+        try:
+            if _folder_exists(spark, f"{landing_root.rstrip('/')}/{spec['raw_path'].strip('/')}"):
+                run = bronze.land_files(spark, landing_root, spec_source(spec), f"{bronze_root.rstrip('/')}/{spec['entity']}", tolerance)
+        except Exception as e:  # told in the log and in the result
+            error = f"{type(e).__name__}: {e}"
+        outcomes.append(dict(pipeline_name="ingest_from_specs", layer="bronze", entity=spec["entity"], run_start=start,
+                             run_end=dt.datetime.now(dt.timezone.utc), status="FAILED" if error else "SUCCESS",
+                             rows_processed=None if error else run.rows_written, error_message=error))
+        return (spec["entity"], None, None) if error else (spec["entity"], run.rows_read, run.files)
+
     enabled = [r.asDict() for r in specs.filter(F.col("enabled")).orderBy("entity").collect()]
-    out = []
-    for spec in enabled:
-        fmt = spec["source_format"]
-        target = f"{bronze_root.rstrip('/')}/{spec['entity']}"
-        folder = f"{landing_root.rstrip('/')}/{spec['raw_path'].strip('/')}"
-        if not _folder_exists(spark, folder):
-            out.append((spec["entity"], 0, 0))
-            continue
-        glob = _GLOBS.get(fmt, "*")
-        result = bronze.land_files(spark, landing_root, spec["raw_path"], glob, target, fmt, spec_options(spec),
-                                   partition_by_ingestion_date=False, tolerance=tolerance)
-        out.append((spec["entity"], result.rows_read, result.files))
-    return spark.createDataFrame(out, LANDED_TYPE)
+    with ThreadPoolExecutor(at_once) as pool:
+        landed = list(pool.map(inheritable_thread_target(spark)(land), enabled))
+    if outcomes:
+        record_outcomes(spark, log, outcomes)
+    return spark.createDataFrame(landed, LANDED_TYPE)
 
 
 def _folder_exists(spark: SparkSession, folder: str) -> bool:
@@ -68,37 +83,16 @@ def _folder_exists(spark: SparkSession, folder: str) -> bool:
 
 
 def resume_landing(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/orders",
-                   file_columns: list[str] | None = None) -> bronze.LandingResult:
-    """Restart CSV order landing after a stop.
-
-    The files landed last (greatest ingestion time in bronze) are recounted from their
-    source; a file with fewer rows stored than it holds was being written when the run
-    stopped. Its table partition is rebuilt without the partial rows plus the whole file
-    (written to a work folder first, then swapped in with a dynamic partition
-    overwrite), and every file not yet in bronze is landed as usual.
+                   audit_log: str | None = None) -> bronze.LandingResult:
+    """Restart order landing after a stop, with an audit record of the restart.
+
+    Any landing run does the same: it first stores the batch again that the stopped run left,
+    which replaces its partial rows, and then lands the remaining files.
     """
-    cols = file_columns or bronze.ORDER_FILE_COLUMNS
-    schema, options = text_schema(cols), csv_options(True)
-    if table_exists(spark, bronze_path):
-        stored = read_table(spark, bronze_path)
-        last = stored.agg(F.max("_ingestion_timestamp")).first()[0]
-        frontier = stored.filter(F.col("_ingestion_timestamp") == F.lit(last)) \
-            .groupBy("_source_file").agg(F.count(F.lit(1)).alias("stored"))
-        names = [r["_source_file"] for r in frontier.select("_source_file").collect()]
-        source = read_landed(spark, landing_root, names, "csv", options, schema) \
-            .groupBy("_source_file").agg(F.count(F.lit(1)).alias("held"))
-        partial = [r["_source_file"] for r in frontier.join(source, "_source_file")
-                   .filter(F.col("stored") < F.col("held")).collect()]
-        if partial:
-            whole = read_landed(spark, landing_root, partial, "csv", options, schema).withColumn(
-                bronze.INGESTION_DATE, utc_date(F.col("_ingestion_timestamp")))
-            days = [r[0] for r in whole.select(bronze.INGESTION_DATE).distinct().collect()]
-            kept = stored.filter(F.col(bronze.INGESTION_DATE).isin(days) & ~F.col("_source_file").isin(partial))
-            work = new_work_path(spark, "resume")
-            kept.unionByName(whole.select(*kept.columns)).write.parquet(work)
-            (read_table(spark, work).repartition(bronze.INGESTION_DATE).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(bronze.INGESTION_DATE).parquet(bronze_path))
-    return bronze.land_orders(spark, landing_root, bronze_path, raw_path)
+    with audited(spark, audit_log or bronze.audit_path(bronze_path), "resume_landing", "bronze", "orders") as run:
+        result = bronze.land_files(spark, landing_root, bronze.orders_source(raw_path), bronze_path)
+        run.rows = result.rows_written
+    return result
 
 
 def export_gold_files(spark: SparkSession, gold: dict[str, DataFrame], folder: str) -> str:

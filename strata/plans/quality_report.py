@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from strata.operators import quality
-from strata.plans.jobs import record_outcomes
+from strata.operators.runlog import record_outcomes
 
 REPORT_TYPE = StructType([StructField("layer", StringType(), False), StructField("entity", StringType(), False),
                           StructField("check_name", StringType(), False), StructField("passed", BooleanType(), False),

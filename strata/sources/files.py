@@ -12,9 +12,9 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 LINEAGE_COLUMNS = ["_ingestion_timestamp", "_source_file", "_layer"]
 
@@ -48,27 +48,11 @@ def _escape(s: str) -> str:
     return re.escape(s)
 
 
-def read_landed(spark: SparkSession, root: str, paths: Sequence[str], source_format: str,
-                options: dict | None = None, schema: StructType | None = None) -> DataFrame:
-    """Read the given landed files (paths relative to ``root``) with the format's options
-    and add the lineage columns: ingestion time (the file's arrival time), source file
-    (its relative path) and layer ``bronze``."""
-    base = root.rstrip("/")
-    reader = spark.read.format(source_format).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load([f"{base}/{p}" for p in paths])
-    return df.withColumns({
-        "_ingestion_timestamp": F.col("_metadata.file_modification_time"),
-        "_source_file": _relative(F.col("_metadata.file_path"), base + "/"),
-        "_layer": F.lit("bronze"),
-    })
-
-
 def read_landed_folder(spark: SparkSession, root: str, sub_path: str, glob: str, since: int | None,
                        source_format: str, options: dict | None = None, schema: StructType | None = None) -> DataFrame:
     """Read the landed files under ``sub_path`` that were modified from ``since`` (epoch
-    seconds) on, with the lineage columns of :func:`read_landed`."""
+    seconds) on, with lineage: ingestion time (the file's arrival time), source file (its
+    relative path) and layer ``bronze``."""
     base = root.rstrip("/")
     reader = (spark.read.format(source_format).options(**(options or {})).options(**_since(since))
               .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
@@ -81,41 +65,59 @@ def read_landed_folder(spark: SparkSession, root: str, sub_path: str, glob: str,
     })
 
 
-def _as_text(kind: DataType) -> DataType | None:
-    """``kind`` with text for every plain value; None for objects that never had a field."""
-    if isinstance(kind, StructType):
-        fields = [StructField(f.name, t, True) for f in kind.fields if (t := _as_text(f.dataType)) is not None]
-        return StructType(fields) if fields else None
-    if isinstance(kind, ArrayType):
-        return ArrayType(_as_text(kind.elementType) or StringType())
-    return StringType()
+#: Column for the fields of JSON records that have no column of their own.
+OTHER_FIELDS = "other_fields"
+# A JSON string, or a number outside of strings.
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """JSON text with each number in quotes, marked by a control character, so that no parser
+    changes how it is written."""
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, "$1\x01$2\x02")
+    return F.replace(F.replace(F.replace(marked, F.lit("\x01\x02"), F.lit("")), F.lit("\x01"), F.lit('"\\u0001')), F.lit("\x02"), F.lit('"'))
 
 
-def _merged(first: StructType, second: StructType) -> StructType:
-    """The fields of both; objects that are in both are merged, else the first one's type holds."""
-    other = {f.name: f for f in second.fields}
-    fields = [StructField(f.name, _merged(f.dataType, other[f.name].dataType), True)
-              if f.name in other and isinstance(f.dataType, StructType) and isinstance(other[f.name].dataType, StructType) else f
-              for f in first.fields]
-    return StructType(fields + [f for f in second.fields if f.name not in set(first.names)])
+def _as_written(value: Column) -> Column:
+    """A value from such text: plain, or an object or array as JSON with its numbers restored."""
+    return F.regexp_replace(F.regexp_replace(value, r'"\\u0001([^"]*)"', "$1"), "^\x01", "")
 
 
 def json_records(files: DataFrame, known: StructType, multi_line: bool = True) -> DataFrame:
     """The records of JSON files read as text (column ``value``), beside the other columns.
 
-    The fields are those of ``known`` and all others that the files have, found in one
-    distributed pass; plain values stay text. A file holds an array of objects or one object;
-    without ``multi_line``, each line holds one. A malformed text gives one row of NULLs.
+    Each field of ``known`` becomes a column: text exactly as in the file, or an object's own
+    fields as text. Names are told apart by case. All fields that aren't known are in the map
+    OTHER_FIELDS, which is null if there are none; an object with unknown fields is there too,
+    whole. A file holds an array of objects or one object; without ``multi_line``, each line
+    holds one. A malformed text gives one row of NULLs.
     """
-    text = F.trim("value")
+    text = _numbers_as_text(F.trim("value"))
     array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    found = files.select(F.schema_of_variant_agg(F.try_parse_json(array))).first()[0]
-    kind = _parse_datatype_string(found.replace("OBJECT<", "STRUCT<")) if "OBJECT<" in (found or "").replace("OBJECT<>", "") else None
-    seen = _as_text(kind.elementType) if kind is not None and isinstance(kind.elementType, StructType) else None
-    schema = _merged(known, seen) if seen is not None else known
-    parsed = F.from_json(array, ArrayType(schema))
-    rows = files.withColumn("value", F.explode(F.coalesce(parsed, F.array(F.lit(None).cast(schema)))))
-    return rows.select(*[F.col("value").getField(n).alias(n) for n in schema.names], *[c for c in files.columns if c != "value"])
+    parsed = F.from_json(array, ArrayType(MapType(StringType(), StringType())))
+    others = [c for c in files.columns if c != "value"]
+    rows = files.select(F.explode(F.coalesce(parsed, F.array(F.lit(None).cast("map<string,string>")))).alias("fields"), *others)
+    fields, columns = F.col("fields"), []
+    whole = [f.name for f in known.fields if not isinstance(f.dataType, StructType)]
+    inner = {f.name: F.from_json(F.try_element_at(fields, F.lit(f.name)), MapType(StringType(), StringType()))
+             for f in known.fields if isinstance(f.dataType, StructType)}
+    for f in known.fields:
+        if f.name in inner:
+            of = inner[f.name]
+            columns.append(F.when(of.isNotNull(), F.struct(*[_as_written(F.try_element_at(of, F.lit(n))).alias(n) for n in f.dataType.names])).alias(f.name))
+        else:
+            columns.append(_as_written(F.try_element_at(fields, F.lit(f.name))).alias(f.name))
+
+    def unknown(k: Column, v: Column) -> Column:
+        out = ~k.isin(whole) if whole else F.lit(True)
+        for f in known.fields:
+            if f.name in inner:
+                complete = F.coalesce(F.size(F.array_except(F.map_keys(inner[f.name]), F.array(*map(F.lit, f.dataType.names)))) == 0, v.isNull())
+                out = out & ~((k == f.name) & complete)
+        return out
+
+    rest = F.transform_values(F.map_filter(fields, unknown), lambda k, v: _as_written(v))
+    return rows.select(*columns, F.when(F.size(rest) > 0, rest).alias(OTHER_FIELDS), *others)
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -188,12 +190,18 @@ def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Se
     writer.parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as the whole table at ``path``. With ``partition_by``, rows are first
-    shuffled by the partition columns so each table partition gets few files."""
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), only_partitions: bool = False) -> int:
+    """Write ``df`` as the whole table at ``path``; returns its rows, counted as they are written.
+
+    With ``partition_by``, rows are first shuffled by the partition columns so each table
+    partition gets few files. ``only_partitions`` replaces just the partitions that ``df`` has
+    rows for and leaves the files of all others alone.
+    """
+    counted = Observation()
     if partition_by:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-    writer = df.write.mode("overwrite")
+    writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
     writer.parquet(path)
+    return counted.get["rows"]

@@ -9,19 +9,12 @@ from pyspark.sql.types import StructType
 from strata.operators import marts
 from strata.operators.cleanse import ORDER_COLUMNS, clean_orders
 from strata.operators.dedup import latest_per_key
-from strata.sources.files import csv_options, json_options, read_table, text_schema
+from strata.plans.bronze import EVENT_RECORD_SCHEMA
+from strata.sources.files import csv_options, json_records, read_table, text_schema
 
 #: Column that tells which micro-batch stored a row.
 BATCH = "_batch_id"
 
-EVENT_FILE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": "string", "nullable": True, "metadata": {}}
-    for n in ["event_id", "user_id", "event_type", "page_url", "event_timestamp", "session_id", "app_version"]
-] + [{"name": "context", "nullable": True, "metadata": {}, "type": {"type": "struct", "fields": [
-    {"name": "locale", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "referrer", "type": "string", "nullable": True, "metadata": {}}]}}]})
-
-
 def _lineage(df: DataFrame, landing_root: str) -> DataFrame:
     base = landing_root.rstrip("/") + "/"
     stripped = base.split(":", 1)[1] if base.startswith("file:") else base
@@ -33,17 +26,17 @@ def _lineage(df: DataFrame, landing_root: str) -> DataFrame:
 
 
 def stream_events_source(spark: SparkSession, landing_root: str, raw_path: str = "landing/events",
-                         schema: StructType = EVENT_FILE_SCHEMA, max_files_per_trigger: int = 1000) -> DataFrame:
-    """Event JSON files arriving under ``raw_path``, oldest first, with lineage columns.
+                         schema: StructType = EVENT_RECORD_SCHEMA, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Records of the event JSON files arriving under ``raw_path``, oldest first, with lineage columns.
 
-    A streaming file source needs its schema up front: the full current record schema is
-    given, and files written before a field existed read it as NULL.
+    The fields of ``schema`` are columns, null in files written before a field existed. Fields
+    that it lacks are in the map ``other_fields``, so none is lost when the feed gets a new one.
     """
     folder = landing_root.rstrip("/") + "/" + raw_path.strip("/")
-    src = (spark.readStream.format("json").options(**json_options(True)).schema(schema)
+    src = (spark.readStream.format("text").option("wholetext", "true")
            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
            .option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
-    return _lineage(src, landing_root)
+    return json_records(_lineage(src, landing_root), schema)
 
 
 def stream_bronze_events(spark: SparkSession, landing_root: str, bronze_path: str, checkpoint: str,

@@ -109,9 +109,9 @@ def test_withdrawn_files_leave_every_layer(spark, bronze):
     changed = corrections.withdraw_deliveries(spark, bronze, *window, out, log, at(9))
     got = {tuple(r)[:3]: (r["withdrawn_at"].day, r["restored_at"] and r["restored_at"].day) for r in changed.collect()}
     assert got == {("orders", "A", "reverted"): (2, 1), ("orders", "B", "removed"): (2, None)}
-    silver = spark.read.parquet(f"{out}/silver_orders")
+    silver = spark.read.parquet(f"{out}/silver/orders")
     assert sorted((r["order_id"], r["amount"]) for r in silver.collect()) == [("A", 5.0), ("C", 8.0)]
-    assert spark.read.parquet(f"{out}/daily_sales").count() == 2
-    new = {n: f"{out}/bronze_{n}" for n in bronze}
+    assert spark.read.parquet(f"{out}/gold/daily_sales").count() == 2
+    new = {n: f"{out}/bronze/{n}" for n in bronze}
     assert corrections.withdraw_deliveries(spark, new, *window, again, log, at(9)).isEmpty()
     assert spark.read.parquet(log).count() == 2
