@@ -3,14 +3,15 @@
 Each paragraph (line) is a bag of word pairs and triples, and a multinomial logistic regression
 names its licence family or calls it unknown. It learns from known notices, from shortened
 and altered forms of them, and from the corpus's own paragraphs as examples of the unknown.
-The unknown class's constant is then set so that hardly any of those passes. A named
-family holds only if the paragraph also resembles one of the family's notices.
+The unknown class's constant is then set so that hardly any of those passes. A named family
+holds only if the paragraph also resembles one of the family's notices and has words of its own.
 """
 from __future__ import annotations
 
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.textmap import with_text_columns
+from strata.sources.workspace import new_work_path
 
 _WORD = re.compile(r"[^\W_]+")
 UNKNOWN = "unknown"
@@ -34,11 +36,29 @@ NOTICES = {
     "bsd": ["Licensed under the BSD 3-Clause License.", "Released under the BSD license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"],
     "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "isc": ["Licensed under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "eclipse": ["Licensed under the Eclipse Public License, Version 2.0.",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "boost": ["Distributed under the Boost Software License, Version 1.0."],
+    "zlib": ["Licensed under the zlib License.", "This software is provided 'as-is', without any express or implied warranty."],
     "creative_commons": ["Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC-ND 3.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "public_domain": ["This work is in the public domain.", "Dedicated to the public domain under CC0 1.0 Universal."],
+    "public_domain": ["This work is in the public domain.", "Dedicated to the public domain under CC0 1.0 Universal.",
+                      "This is free and unencumbered software released into the public domain."],
     "reserved": ["All rights reserved.", "Copyright 2020 by the author. All rights reserved."],
 }
+#: Short names that tags such as "SPDX-License-Identifier: MIT" give each family.
+TAGS = {"mit": ["MIT"], "apache": ["Apache-2.0", "Apache 2"], "bsd": ["BSD-3-Clause", "BSD-2-Clause", "BSD"], "mozilla": ["MPL-2.0"],
+        "gpl": ["GPL-3.0-or-later", "GPL-2.0-only", "LGPL-2.1", "AGPL-3.0", "GPLv2", "GPLv3", "GPL"], "isc": ["ISC"], "eclipse": ["EPL-2.0"],
+        "boost": ["BSL-1.0"], "zlib": ["Zlib"], "creative_commons": ["CC-BY-4.0", "CC-BY-SA-4.0"], "public_domain": ["CC0-1.0", "Unlicense"]}
+for _family, _tags in TAGS.items():
+    NOTICES[_family] += [f"{before} {tag}" for tag in _tags for before in ("SPDX-License-Identifier:", "License:", "Licensed under", "GNU" if "GPL" in tag else "the")]
+#: What a notice of each family must say in some form. Other words of a notice are common to many licences.
+OWN_WORDS = {
+    "mit": r"\bmit\b|free of charge,? to any person", "apache": r"\bapache\b|except in compliance with the license", "gpl": r"gpl|\bgeneral public licen[sc]e",
+    "bsd": r"\bbsd\b|source and binary forms", "mozilla": r"\bmozilla\b|\bmpl\b", "isc": r"\bisc\b|with or without fee", "eclipse": r"\beclipse\b|\bepl\b",
+    "boost": r"\bboost\b|\bbsl\b", "zlib": r"\bzlib\b|express or implied warranty", "creative_commons": r"\bcc[ -]by\b|\bcreative commons\b",
+    "public_domain": r"\bpublic domain\b|\bcc0\b|\bunlicense\b", "reserved": r"\brights reserved\b"}
 FAMILIES = [*sorted(NOTICES), UNKNOWN]
 
 
@@ -71,7 +91,8 @@ class Classifier:
         p /= p.sum()
         best = int(p.argmax())
         family = FAMILIES[best]
-        if family != UNKNOWN and max(len(grams & n) / len(n) for n in self.notices[family]) < self.alike:
+        if family != UNKNOWN and (not re.search(OWN_WORDS[family], paragraph, re.I)
+                                  or max(len(grams & n) / len(n) for n in self.notices[family]) < self.alike):
             return UNKNOWN, float(p[-1])
         return family, float(p[best])
 
@@ -120,11 +141,24 @@ def train(unknown: list[str], seed: int = 5, rounds: int = 300, passing: float =
 
 
 def sample_paragraphs(docs: DataFrame, text: str = "text", most: int = 20_000) -> list[str]:
-    """About ``most`` paragraphs of ``docs``, chosen by a hash of their words, each once."""
+    """About ``most`` different paragraphs of all ``docs``, chosen by a hash.
+
+    Words that no notice has tell the classifier nothing, so each run of them becomes an "x".
+    """
     line = F.explode(F.split(F.col(text), "\n")).alias("line")
-    lines = docs.select(F.col(text)).where(F.pmod(F.xxhash64(F.substring(text, 1, 400)), F.lit(1000)) < F.lit(
-        max(1, min(1000, 1000 * most // max(1, docs.count()))))).select(line).where("length(line) > 3")
-    return [r[0] for r in lines.select(F.substring("line", 1, 2000)).distinct().orderBy(F.xxhash64(F.substring("line", 1, 2000))).limit(most).collect()]
+    lines = docs.select(line).where("length(line) > 3").select("line", F.pmod(F.xxhash64("line"), F.lit(1 << 62)).alias("at"))
+    path = new_work_path(docs.sparkSession, "paragraphs")
+    # A first cut by the estimated number of different lines keeps most of them out of the shuffle.
+    different = lines.agg(F.approx_count_distinct("at")).first()[0]
+    share = min(1.0, most / max(1, different))
+    lines.where(F.col("at") < int(share * (1 << 62))).select("line").distinct().write.parquet(path)
+    telling = {"0", *(w for notices in NOTICES.values() for n in notices for w in words_of(n))}
+
+    def shorten(line: str) -> str:
+        return " ".join(" ".join(run) if told else "x" for told, run in groupby(words_of(line), lambda w: w.isdigit() or w in telling))
+
+    short = with_text_columns(docs.sparkSession.read.parquet(path), "line", lambda lines: [list(map(shorten, lines))], [("short", T.StringType())], keep_text=False)
+    return sorted(r[0] for r in short.collect())
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", sample: int = 20_000) -> DataFrame:

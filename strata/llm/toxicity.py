@@ -28,8 +28,8 @@ from strata.sources.workspace import new_work_path
 WORD = re.compile(r"[^\W\d_]+")
 #: Words on either side of a find that make up its context.
 WINDOW = 6
-#: Quotation marks, and words that report what others said, in four languages.
-QUOTES = frozenset("\"“”„«»‘’‹›")
+#: Opening quotation marks with those that close them, and words that report what others said, in four languages.
+CLOSED_BY = {'"': '"', "“": "”", "„": "“”", "”": "”", "«": "»", "»": "«", "‘": "’", "‹": "›", "›": "‹"}
 REPORTING = frozenset("""said says called calls quoted quote wrote writes word term insult slur
 sagte schrieb nannte Wort Zitat dijo llamó escribió palabra cita dit appelé écrit mot citation""".lower().split())
 #: What the model assumes before it sees a label: its weights, the constant first, and how firmly.
@@ -39,7 +39,8 @@ FIRMNESS = np.array([0.3, 0.3, 3.0])
 MISSPELLED = 0.8
 #: A word and, if one digit or symbol joins it to the next word, that character and the next word.
 _JOINED = re.compile(r"([^\W\d_]+)(?=([^\s\"“”„«»‘’‹›][^\W\d_]+)?)")
-_PIECE = re.compile(_JOINED.pattern + r"|([\"“”„«»‘’‹›])")
+# A mark between two letters or digits is an apostrophe.
+_PIECE = re.compile(_JOINED.pattern + r"|((?<![^\W_])[\"“”„«»‘’‹›]|[\"“”„«»‘’‹›](?![^\W_]))")
 
 
 def _beginnings(text: str) -> dict[str, int]:
@@ -70,6 +71,21 @@ def _edited(word: str, term: str) -> int:
     return len(commonprefix([word, term]))
 
 
+def quotations(marks: list[str]) -> list[tuple[int, int]]:
+    """The places of opening and closing marks that belong together. Words are empty strings."""
+    waiting, out = [], []
+    for i, p in enumerate(marks):
+        if not p:
+            continue
+        opened = next((k for k in range(len(waiting) - 1, -1, -1) if p in CLOSED_BY[marks[waiting[k]]]), None)
+        if opened is not None:
+            out.append((waiting[opened], i))
+            del waiting[opened:]
+        elif p in CLOSED_BY:
+            waiting = [*waiting[-7:], i]  # an apostrophe may look like a mark that nothing closes
+    return out
+
+
 class Detector:
     """Finds terms in texts. Remembers which words are ordinary and which are not.
 
@@ -114,13 +130,13 @@ class Detector:
         out, used = [], -1
         found = _PIECE.findall(text)
         pieces = [word or quote for word, _, quote in found]
+        quoted = quotations([quote for _, _, quote in found])
         for i, (word, rest, _) in enumerate(found):
             p = word + rest if word + rest in self.found else word
             if p in self.found and i > used:
                 used = i + (p != word)
-                before, after = pieces[max(0, i - WINDOW):i], pieces[i + 1:i + 1 + WINDOW]
-                marked = not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)
-                out.append((p, self.found[p], marked or not REPORTING.isdisjoint(before[-3:])))
+                marked = any(i - WINDOW <= start < i < end <= i + WINDOW for start, end in quoted)
+                out.append((p, self.found[p], marked or not REPORTING.isdisjoint(pieces[max(0, i - 3):i])))
         return out
 
     def features(self, text: str) -> list[float]:
@@ -202,7 +218,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     bound_batches(spark)
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label"))
     part = min(1.0, rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 62)) < int(part * (1 << 62)))
     drawn = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     path = new_work_path(spark, "labelled")
     with_text_columns(drawn, "text", lambda texts: [[_copy_key(t) for t in texts]], [("copy", T.LongType())]).repartition(64, "copy").dropDuplicates(

@@ -105,3 +105,12 @@ def test_licence_notices_are_named_and_prose_is_unknown(spark, odd_docs, no_docs
     assert [r["family"] for r in rows[:5]] == list(notices.values()) and all(r["paragraphs"] == [1] for r in rows[:5])
     assert {r["family"] for r in rows[5:]} == {licenses.UNKNOWN}
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count() and licenses.scan_licenses(no_docs).count() == 0
+
+
+def test_tags_and_less_common_licences():
+    model = licenses.train([prose(i) for i in range(300)] + ["The licensed driver left.", "under the terms of the treaty of 1820"])
+    for line, family in {"SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache", "License: MIT": "mit", "GNU GPLv3": "gpl",
+                         "Licensed under the ISC License": "isc", "made available under the terms of the Eclipse Public License v2.0": "eclipse",
+                         "Licensed under the Blue Oak Model License": licenses.UNKNOWN, "License: see the file": licenses.UNKNOWN,
+                         "Licensed under the terms of the Foo Public License, version 3": licenses.UNKNOWN}.items():
+        assert model.classify(line)[0] == family, line

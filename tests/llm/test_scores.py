@@ -85,6 +85,10 @@ def test_quotation_is_not_abuse():
     d = toxicity.Detector(["grobnik"], ["grobnin"])
     assert d.finds('you grobnik and you grobnic, not grobnin') == [("grobnik", True, False), ("grobnic", False, False)]
     assert d.finds('he wrote "what a grobnik" there') == [("grobnik", True, True)]
+    for text in ("you’re a grobnik and you’re done", 'a "hello" grobnik "bye"', "the dogs’ grobnik isn’t ‘here", "‘tis a grobnik, she’s “new”"):
+        assert d.finds(text) == [("grobnik", True, False)]
+    for text in ("„du grobnik“ stand da", "« le grobnik »", "“the ‘old’ word grobnik”", "'it’s “grobnik”'", "»grobnik« und «grobnik»"):
+        assert all(quoted for _, _, quoted in d.finds(text))
     said, plain = (float(np.dot(d.features(t), toxicity.PRIOR)) for t in ("she called him a grobnik", "go away grobnik"))
     assert said < 0 < plain
 
