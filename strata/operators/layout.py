@@ -5,11 +5,14 @@ rows are spread over files differs.
 """
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from os.path import commonprefix
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, TimestampType
 
 from strata.sources.files import read_table
 from strata.sources.workspace import new_work_path
@@ -62,31 +65,30 @@ def compact_table(spark: SparkSession, src: str, dst: str, partition_cols: Seque
         rewrite(again, "overwrite")
 
 
-def _boundaries(df: DataFrame, col: str, buckets: int, sample_rows: int = 100_000) -> list:
-    """Up to ``buckets - 1`` ascending split points of a column, from a bounded sample."""
-    n = df.count()
-    frac = min(1.0, sample_rows / max(n, 1))
-    ranked = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).sample(fraction=frac, seed=17)
-    w_n = ranked.count()
-    if w_n == 0:
-        return []
-    step = max(1, w_n // buckets)
-    cut = (ranked.withColumn("__r", F.row_number().over(_global_order()))
-           .filter((F.col("__r") % step) == 0).select("v").limit(buckets - 1))
-    return sorted({r["v"] for r in cut.collect()})
+def _order_keys(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """For each column a number that rises with its values.
 
+    For text it is made of the seven bytes after the beginning that all values share.
+    """
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    texts = [c for c in columns if isinstance(kinds[c], StringType)]
+    ends = df.agg(F.lit(0), *[f(c) for c in texts for f in (F.min, F.max)]).first()[1:] if texts else []
+    shared = {c: len(commonprefix([(low or "").encode(), (high or "").encode()])) for c, low, high in zip(texts, ends[::2], ends[1::2])}
+
+    def key(c: str) -> Column:
+        if c in shared:
+            after = F.hex(F.substring(F.col(c).cast("binary"), F.lit(shared[c] + 1), F.lit(7)))
+            return F.when(F.col(c).isNotNull(), F.conv(F.rpad(after, 14, "0"), 16, 10).cast("double"))
+        if isinstance(kinds[c], (DateType, TimestampType)):
+            return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
+        return F.col(c).cast("double")
 
-def _global_order():
-    from pyspark.sql import Window
-    return Window.orderBy("v")
+    return [key(c) for c in columns]
 
 
-def _bucket(col: str, bounds: list):
-    """Index of the first split point above the value (0..len(bounds)); NULL -> 0."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b <= F.col(col))), F.lit(0))
+def _bucket(key: Column, bounds: Sequence[float]) -> Column:
+    """How many of the split points are at or below the value; 0 for NULL."""
+    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= key)), F.lit(0)) if bounds else F.lit(0)
 
 
 def interleave(a, b, bits: int):
@@ -99,31 +101,41 @@ def interleave(a, b, bits: int):
     return z
 
 
-def zorder_cluster(spark: SparkSession, df: DataFrame, columns: Sequence[str], dst: str,
-                   files: int = 16, bits: int = 8) -> None:
-    """Rewrite ``df`` to ``dst`` in ``files`` files ordered along a Z-curve of two columns.
+def zorder_cluster(df: DataFrame, columns: Sequence[str], dst: str, rows_per_file: int = 5_000_000, bits: int = 8) -> int:
+    """Rewrite ``df`` to ``dst`` in files of about ``rows_per_file`` rows, ordered along a Z-curve of
+    two columns; returns the number of files asked for.
 
-    Each column is bucketed by split points taken from a bounded sample (``2**bits``
-    buckets), the bucket numbers are bit-interleaved, and the rows are range-partitioned
-    and sorted by that key, so each file covers a compact box of both columns.
+    Each column is cut into up to ``2**bits`` buckets of about equal size. The split points come
+    from quantile summaries that tasks build side by side and merge, over all rows. The bucket
+    numbers are bit-interleaved, and the rows are range-partitioned and sorted by that key, so each
+    file covers a compact box of both columns.
     """
-    a, b = columns
-    ba, bb = _boundaries(df, a, 2 ** bits), _boundaries(df, b, 2 ** bits)
-    keyed = df.withColumn("__z", interleave(_bucket(a, ba), _bucket(b, bb), bits))
+    a, b = _order_keys(df, columns)
+    shares = F.array(*[F.lit(i / 2 ** bits) for i in range(1, 2 ** bits)])
+    rows, *splits = df.select(a.alias("a"), b.alias("b")).agg(F.count(F.lit(1)), *[F.percentile_approx(c, shares, 20 * 2 ** bits) for c in "ab"]).first()
+    bounds = [sorted(set(s or [])) for s in splits]
+    files = max(1, -(-rows // rows_per_file))
+    keyed = df.withColumn("__z", interleave(_bucket(a, bounds[0]), _bucket(b, bounds[1]), bits))
     (keyed.repartitionByRange(files, "__z").sortWithinPartitions("__z").drop("__z")
      .write.mode("errorifexists").parquet(dst))
+    return files
 
 
-def partitioned_cache(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` by ``column`` (all rows of a value, NULL included, share a
-    partition) and keep it for reuse (memory, spilling to disk). Call ``unpersist()``
-    when done."""
-    parted = df.repartition(partitions, column) if partitions else df.repartition(column)
-    return parted.persist(StorageLevel.MEMORY_AND_DISK)
+@contextmanager
+def partitioned_cache(df: DataFrame, column: str, partitions: int | None = None) -> Iterator[DataFrame]:
+    """``df`` hash-partitioned by ``column`` and kept for reuse while the ``with`` block runs.
+
+    All rows of a value, NULL included, share a partition. They are kept in memory, spilling to
+    disk, from the first read on, and released when the block ends, also by an error.
+    """
+    parted = (df.repartition(partitions, column) if partitions else df.repartition(column)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield parted
+    finally:
+        parted.unpersist()
 
 
 def scan_date_range(spark: SparkSession, path: str, column: str, d0, d1) -> DataFrame:
     """Rows of a table partitioned by ``column`` with ``d0 <= column <= d1``; the filter
     is on the partition column, so partitions outside the range are not read."""
     return read_table(spark, path).filter(F.col(column).between(F.lit(d0).cast("date"), F.lit(d1).cast("date")))
-

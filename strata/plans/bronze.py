@@ -145,7 +145,7 @@ def _take_stock(spark: SparkSession, landing_root: str, source: Source, bronze_p
     part, the table partitions they are in are stored anew without them, so that they can land.
     Returns the files that are left to land.
     """
-    if not table_exists(spark, bronze_path) or files.isEmpty():
+    if files.isEmpty() or not table_exists(spark, bronze_path):
         return files
     earliest = files.agg(F.min(F.unix_timestamp("modified"))).first()[0]
     table = read_table(spark, bronze_path)
