@@ -76,7 +76,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often each document goes into a mix of all sources at 150 % of their words."""
-    return mixture.mix(table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    mixed = mixture.mix(table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return mixed.select(*first, *[c for c in mixed.columns if c not in first])
 
 
 def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
