@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import events as event_ops
 from strata.operators import history, marts, retention
+from strata.operators.baskets import bought_together
 from strata.operators.feeds import quality_by_file as _quality_by_file
 from strata.operators.feeds import trim_collisions as _trim_collisions
 from strata.plans.silver import INGESTED_AT, silver_orders
@@ -23,6 +24,11 @@ def product_revenue(spark: SparkSession, root: str) -> DataFrame:
     return marts.product_revenue(silver_orders(spark, root))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the five other products that most of its buyers also bought."""
+    return bought_together(silver_orders(spark, root).where("status = 'COMPLETED'"))
+
+
 def status_mix_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per order day and status: orders, share of the day and revenue."""
     return marts.status_mix_by_day(silver_orders(spark, root))

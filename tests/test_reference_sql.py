@@ -14,6 +14,7 @@ REPORTS = {
     "customer_summary": gold.customer_summary,
     "event_funnel": gold.event_funnel,
     "product_revenue": orders.product_revenue,
+    "products_bought_together": orders.products_bought_together,
     "status_mix_by_day": orders.status_mix_by_day,
     "customer_cohorts": orders.customer_cohorts,
     "repeat_customers_by_month": orders.repeat_customers_by_month,
