@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import cents_to_decimal, to_cents, utc_date
 from strata.operators.cleanse import ORDER_COLUMNS, clean_orders, silver_orders_rows
+from strata.operators.dedup import latest_per_key
 
 
 def _ts(t) -> Column:
@@ -66,3 +70,41 @@ def order_corrections(versions: DataFrame, ingested_at: str) -> DataFrame:
                     F.col("__first.status").alias("first_status"), F.col("__final.status").alias("final_status"),
                     F.col("__first.amount").alias("first_amount"), F.col("__final.amount").alias("final_amount"),
                     F.col("__first.t").alias("first_landed_at"), F.col("__final.t").alias("final_landed_at")))
+
+
+def _revenue(counts: Column) -> Column:
+    """The exact revenue of the rows for which ``counts`` holds: 0 without any, NULL if too large."""
+    cents = F.when(counts, F.col("cents"))
+    total = F.when(F.count(cents) == F.count_if(counts), F.try_sum(cents))
+    return cents_to_decimal(F.when(F.count_if(counts) == 0, F.lit(0).cast("long")).otherwise(total))
+
+
+def revenue_settling(raw_history: DataFrame, ingested_at: str, lags: Sequence[int] = (1, 2, 3, 7, 14, 28)) -> DataFrame:
+    """How much of each order day's final revenue was known ``lags`` days later.
+
+    One row per sales date and lag, as far as the lag is over by the last landing. Only an order's
+    last version of each landing day can be current at the end of a day, and it is until the day
+    its next one lands. So each version tells by itself at which lags it counts, and no snapshot is
+    built; an order that was sent again and again has one row a day at most.
+    """
+    day = "__day"
+    versions = clean_orders(raw_history.select(*ORDER_COLUMNS, ingested_at)).withColumn(day, utc_date(F.col(ingested_at)))
+    daily = latest_per_key(versions, ["order_id", day], ingested_at)
+    replaced = F.lead(day).over(Window.partitionBy("order_id").orderBy(day))
+    sales = (daily.withColumn("__until", replaced).where("status = 'COMPLETED' and order_date is not null")
+             .select(F.col("order_date").alias("sales_date"), day, "__until", to_cents(F.col("amount")).alias("cents")))
+
+    def current(lag: int) -> Column:
+        end = F.date_add("sales_date", lag)
+        return (F.col(day) <= end) & F.coalesce(F.col("__until") > end, F.lit(True))
+
+    known = sales.groupBy("sales_date").agg(_revenue(F.col("__until").isNull()).alias("final_revenue"),
+                                            *[_revenue(current(n)).alias(f"__known{n}") for n in lags])
+    by_lag = F.explode(F.array(*[F.struct(F.lit(n).alias("lag_days"), F.col(f"__known{n}").alias("known_revenue")) for n in lags]))
+    some = F.greatest(*[F.coalesce(F.col(c) != 0, F.lit(True)) for c in known.columns if c != "sales_date"])
+    last_day = raw_history.agg(utc_date(F.max(ingested_at))).scalar()
+    return (known.where(some).select("sales_date", "final_revenue", by_lag.alias("k"))
+            .where(F.date_add("sales_date", F.col("k.lag_days")) <= last_day)
+            .select("sales_date", "k.lag_days", "k.known_revenue", "final_revenue",
+                    F.when(F.col("final_revenue") != 0, F.col("k.known_revenue").cast("double") / F.col("final_revenue").cast("double"))
+                    .alias("known_share")))

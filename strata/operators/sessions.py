@@ -7,10 +7,10 @@ next page, gaps) is expressed as aggregates, joins and windows over the session
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import utc_date
+from strata.functions import strip_spaces, utc_date
 
 FUNNEL_STEPS = ["page_view", "product_view", "add_to_cart", "checkout", "purchase"]
 
@@ -187,3 +187,39 @@ def product_page_conversion(silver_events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("view_sessions"), F.count_if(F.col("cart") >= F.col("viewed")).alias("cart_sessions"),
         F.count_if(F.col("purchase") >= F.col("viewed")).alias("purchase_sessions"))
     return pages.withColumn("conversion", F.col("purchase_sessions") / F.col("view_sessions"))
+
+
+def search_term(page_url: Column) -> Column:
+    """What a visitor searched the shop for: the first ``q`` of a ``/search?`` page, decoded, in lower
+    case and without spaces. NULL for other pages and empty searches. A value with malformed escapes
+    is taken as it is written.
+    """
+    query = F.when(page_url.startswith("/search?"), F.concat(F.lit("&"), F.substring_index(F.substr(page_url, F.lit(9)), "#", 1)))
+    written = F.regexp_extract(query, "&q=([^&]*)", 1)
+    read = F.coalesce(F.try_url_decode(written), F.replace(written, F.lit("+"), F.lit(" ")))
+    term = F.lower(strip_spaces(read))
+    return F.when(term != "", term)
+
+
+def unanswered_searches(silver_events: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+    """Per search term: searches, sessions with one, and searches after which the visitor opened no
+    product before searching again or leaving.
+
+    Among a session's searches and product views alone, a search is answered if a view comes next.
+    As in :func:`page_transitions`, the order is found per session and time bucket, and the edges of
+    buckets are matched on a table with one row per bucket, so a crawler's session is split too.
+    """
+    term = search_term(F.col("page_url"))
+    steps = (_timed(silver_events).select("session_id", "event_timestamp", "event_id", term.alias("term"), "event_type",
+                                          _bucket(F.col("event_timestamp"), bucket_seconds).alias("__b"))
+             .where("term is not null or event_type = 'product_view'").withColumn("view", F.col("term").isNull()))
+    inside = steps.select("session_id", "term", F.lead("view").over(
+        Window.partitionBy("session_id", "__b").orderBy("event_timestamp", "event_id")).alias("answered")).where("answered is not null")
+    step = F.struct("event_timestamp", "event_id", "term", "view")
+    edges = steps.groupBy("session_id", "__b").agg(F.min(step).alias("first"), F.max(step).alias("last"))
+    across = edges.select("session_id", "last.term", F.coalesce(
+        F.lead("first.view").over(Window.partitionBy("session_id").orderBy("__b")), F.lit(False)).alias("answered"))
+    found = inside.unionByName(across).where("term is not null").groupBy(F.col("term").alias("search_term")).agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions"),
+        F.count_if(~F.col("answered")).alias("unanswered"))
+    return found.withColumn("unanswered_share", F.col("unanswered") / F.col("searches"))

@@ -59,6 +59,11 @@ def product_page_conversion(spark: SparkSession, root: str) -> DataFrame:
     return sessions.product_page_conversion(silver_events(spark, root))
 
 
+def unanswered_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Per search term, how often visitors searched for it and then opened no product."""
+    return sessions.unanswered_searches(silver_events(spark, root))
+
+
 def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return sessions.cart_abandonment(silver_events(spark, root))
 

@@ -89,6 +89,11 @@ def daily_sales_as_of(spark: SparkSession, root: str, t=DEFAULT_AS_OF) -> DataFr
     return marts.daily_sales(snapshot_as_of(spark, root, t)).drop(marts.GOLD_TS)
 
 
+def revenue_settling(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each day's final revenue was known 1 to 28 days later."""
+    return history.revenue_settling(Catalog(spark, root).order_feed(), INGESTED_AT)
+
+
 def order_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose cleaned versions changed in status or amount over time."""
     return history.order_corrections(history.cleaned_versions(Catalog(spark, root).order_feed(), INGESTED_AT),

@@ -24,6 +24,7 @@ REPORTS = {
     "quality_by_file": orders.quality_by_file,
     "snapshot_as_of": orders.snapshot_as_of,
     "daily_sales_as_of": orders.daily_sales_as_of,
+    "revenue_settling": orders.revenue_settling,
     "order_corrections": orders.order_corrections,
     "prune_history": orders.pruned_history,
     "daily_active_users": events.daily_active_users,
@@ -37,6 +38,7 @@ REPORTS = {
     "session_length_stats": events.session_length_stats,
     "cart_abandonment": events.cart_abandonment,
     "product_page_conversion": events.product_page_conversion,
+    "unanswered_searches": events.unanswered_searches,
     "page_transitions": events.page_transitions,
     "sessionize_by_gap": events.sessionize_by_gap,
     "distinct_keys": events.distinct_keys,
