@@ -136,22 +136,29 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (trim_spaces(c) == F.lit(""))
 
 
-def quarantine_orders(raw: DataFrame) -> DataFrame:
-    """Raw order rows that silver drops or that would fail its gate, unchanged, with the
-    first reason: missing_order_id, missing_customer_id, bad_amount, bad_order_date."""
+def order_fault() -> Column:
+    """Why silver drops a raw order row or its gate would fail on it, the first reason only:
+    missing_order_id, missing_customer_id, bad_amount, bad_order_date. NULL for a good row."""
     amount = parse_plain_number(F.col("amount"))
     bad_amount = ~F.coalesce((amount > F.lit(0.0)) & (amount < F.lit(float("inf"))), F.lit(False))
-    reason = (F.when(_blank(F.col("order_id")), "missing_order_id")
-              .when(_blank(F.col("customer_id")), "missing_customer_id")
-              .when(bad_amount, "bad_amount")
-              .when(parse_iso_date(F.col("order_date")).isNull(), "bad_order_date"))
-    return raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return (F.when(_blank(F.col("order_id")), "missing_order_id")
+            .when(_blank(F.col("customer_id")), "missing_customer_id")
+            .when(bad_amount, "bad_amount")
+            .when(parse_iso_date(F.col("order_date")).isNull(), "bad_order_date"))
+
+
+def event_fault() -> Column:
+    """As :func:`order_fault` for a raw event row: missing_event_id, missing_user_id, bad_timestamp."""
+    return (F.when(_blank(F.col("event_id")), "missing_event_id")
+            .when(_blank(F.col("user_id")), "missing_user_id")
+            .when(parse_iso_timestamp(F.col("event_timestamp")).isNull(), "bad_timestamp"))
+
+
+def quarantine_orders(raw: DataFrame) -> DataFrame:
+    """Raw order rows with a fault, unchanged, with its ``reason``."""
+    return raw.withColumn("reason", order_fault()).filter(F.col("reason").isNotNull())
 
 
 def quarantine_events(raw: DataFrame) -> DataFrame:
-    """Raw event rows that silver drops or that would fail its gate, unchanged, with the
-    first reason: missing_event_id, missing_user_id, bad_timestamp."""
-    reason = (F.when(_blank(F.col("event_id")), "missing_event_id")
-              .when(_blank(F.col("user_id")), "missing_user_id")
-              .when(parse_iso_timestamp(F.col("event_timestamp")).isNull(), "bad_timestamp"))
-    return raw.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    """Raw event rows with a fault, unchanged, with its ``reason``."""
+    return raw.withColumn("reason", event_fault()).filter(F.col("reason").isNotNull())

@@ -1,4 +1,4 @@
-"""Withdrawing wrongly delivered files from every layer, and reconciling the layers."""
+"""Withdrawing wrongly delivered files from every layer, replaying repaired rows, and reconciling the layers."""
 from __future__ import annotations
 
 import datetime as dt
@@ -10,11 +10,15 @@ from strata.operators.accounting import landing_balance, withdrawn_records
 from strata.operators.cleanse import (clean_events, clean_orders, normalise_events, normalise_orders, silver_events_rows,
                                       silver_orders_rows, valid_event, valid_order)
 from strata.functions import utc_date
+from strata.operators.removal import GONE, finish_removals, remove_rows
+from strata.operators.repair import REPAIRS, judge_repairs
 from strata.operators.runlog import audited
+from strata.operators.upsert import upsert_table
 from strata.plans import bronze as landing
 from strata.plans.jobs import GOLD_BUILDERS, INGESTED_AT, RunLayout, gold_job
 from strata.sources import journal
 from strata.sources.files import overwrite_table, read_table
+from strata.sources.workspace import new_work_path
 
 
 def reconcile_layers(spark: SparkSession, landed: dict[str, DataFrame], bronze: dict[str, str], silver: dict[str, str]) -> DataFrame:
@@ -72,3 +76,35 @@ def withdraw_deliveries(spark: SparkSession, bronze: dict[str, str], start: dt.d
             withdrawn_records(clean_events(events), "event_id", INGESTED_AT, gone, "events"))
         run.rows = overwrite_table(changed, f"{out.rstrip('/')}/changed_records")
     return read_table(spark, f"{out.rstrip('/')}/changed_records")
+
+
+def replay_quarantine(spark: SparkSession, layout: RunLayout, run_time: dt.datetime) -> DataFrame:
+    """Return quarantined rows that are only written differently to silver, and build gold from it.
+
+    Returns every row that was in quarantine with its outcome, see
+    :func:`strata.operators.repair.judge_repairs`. Repaired rows leave the quarantine tables, held
+    ones stay. Which row of a record is the newest is read from all of bronze, so another replay, or
+    one after a stop, changes no silver row.
+    """
+    run_ts, at = F.lit(run_time).cast("timestamp"), layout.table
+    silver_rows = {"orders": (silver_orders_rows, "order_date"), "events": (silver_events_rows, "event_type")}
+    with audited(spark, layout.audit_log, "replay_quarantine", "silver", "orders and events") as run:
+        told, run.rows = [], 0
+        for feed, repair in REPAIRS.items():
+            finish_removals(spark, at("quarantine", feed))
+            quarantined = read_table(spark, at("quarantine", feed), merge_schema=True)
+            judged = new_work_path(spark, f"replayed_{feed}")
+            judge_repairs(quarantined, landing.landed_rows(spark, at("bronze", feed)), repair, INGESTED_AT).write.parquet(judged)
+            rows = read_table(spark, judged)
+            build, partition = silver_rows[feed]
+            applied = build(rows.where("outcome = 'applied'"), INGESTED_AT, run_ts)
+            if not applied.isEmpty():
+                run.rows += upsert_table(spark, at("silver", feed), applied, [repair.key], partition)
+            remove_rows(spark, at("quarantine", feed), lambda rows, r=repair: r.mark(rows, GONE), [landing.BATCH])
+            known = F.col("outcome") != "held"
+            told.append(rows.select(F.lit(feed).alias("feed"), "record_id", "reason", F.col("_source_file").alias("source_file"),
+                                    F.col(INGESTED_AT).alias("landed_at"), "outcome", F.when(known, repair.business_time()).alias("business_time"),
+                                    F.when(known, repair.amount()).alias("amount")))
+        for name in GOLD_BUILDERS:
+            gold_job(spark, name, at("silver", "orders"), at("silver", "events"), at("gold", name), run_ts)
+    return told[0].unionByName(told[1])
