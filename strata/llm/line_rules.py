@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import count
+from itertools import count, groupby
 from operator import eq
 
 import numpy as np
@@ -25,6 +25,9 @@ _NAVIGATION = re.compile(r"\s[|>»›·•]\s|\s::\s")
 _ENTRY = re.compile(r"\s*+[^\W\d_][\w'’&/-]*+(?:[ \t]++[\w'’&/-]++){0,3}+\s*+$")
 #: Words that an entry of a menu has at most on average, and entries on lines of their own that make a menu.
 _ENTRY_WORDS, _ENTRIES = 4, 4
+#: Entries on lines of their own have at most so many words on average; lines of verse have more.
+_OWN_LINE_WORDS = 2.5
+_DIGIT = re.compile(r"\d")
 #: Short lines of these kinds come from a page's frame, not from its text.
 _BOILERPLATE = re.compile(
     r"cookie|privacy policy|terms of (?:use|service)|all rights reserved|sign (?:in|up)\b|log ?in\b|subscribe|newsletter|"
@@ -83,12 +86,29 @@ def menu_lines(lines: list[str]) -> set[int]:
         if _ENTRY.match(line):
             run.append(i)
         elif line.strip():
-            if len(run) >= _ENTRIES and not before.endswith(":"):
+            if (len(run) >= _ENTRIES and not before.endswith(":")
+                    and sum(len(_WORD.findall(lines[k])) for k in run) <= _OWN_LINE_WORDS * len(run)):
                 out.update(run)
             run, before = [], line.rstrip()
     return out
 
 
+def table_lines(lines: list[str]) -> set[int]:
+    """The places of lines in tables of data, whose signs divide columns and not the entries of a menu.
+
+    These are three lines or more in a row with as many cells each, and a column with a number in
+    every line but perhaps the first, its heading.
+    """
+    out = set()
+    for signs, group in groupby(range(len(lines)), lambda i: len(_NAVIGATION.findall(lines[i]))):
+        places = list(group)
+        if signs and len(places) >= 3:
+            columns = zip(*(_NAVIGATION.split(lines[i]) for i in places[1:]))
+            if any(all(map(_DIGIT.search, cells)) for cells in columns):
+                out.update(places)
+    return out
+
+
 def line_fault(line: str, words: list[str]) -> str | None:
     """The rule that a line with words fails, or None."""
     n = len(words)
@@ -119,6 +139,7 @@ def clean(text: str, fewest: int = 10, most_repeated: int = 20, most_lost: int =
     kept_lines, lost, twice, faults = [], 0, 0, []
     lines = text.split("\n")
     menus = menu_lines(lines)
+    tables = table_lines(lines) if len(lines) >= 3 and _NAVIGATION.search(text) else ()
     for i, line in enumerate(lines):
         own = _WORD.findall(line)
         if not own:
@@ -128,6 +149,8 @@ def clean(text: str, fewest: int = 10, most_repeated: int = 20, most_lost: int =
         twice += again
         seen.add(line)
         fault = "repeated" if again and len(own) >= 10 else line_fault(line, own) or ("navigation" if i in menus else None)
+        if fault == "navigation" and i in tables:
+            fault = None
         if fault:
             lost += len(own)
             faults.append(fault)

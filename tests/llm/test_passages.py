@@ -89,6 +89,35 @@ Sea salt
     assert got["kept"] and got["faults"] == [] and got["clean_text"] == text
 
 
+def test_verse_and_tables_of_data_stay():
+    verse = """The river runs low
+The mill stands still
+A heron waits there
+Under the hill
+No miller comes now
+No wagon rolls by
+Only the swallows
+Cross the wide sky"""
+    table = "Name | Age | City\nAnna | 31 | Oslo\nBoris | 47 | Sofia\nChen | 28 | Xiamen"
+    for text in (verse, table):
+        got = dict(zip([n for n, _ in line_rules.FIELDS], line_rules.clean(text)))
+        assert got["kept"] and got["faults"] == [] and got["clean_text"] == text
+    got = dict(zip([n for n, _ in line_rules.FIELDS], line_rules.clean(table + "\n\nHome | Shop | Help")))
+    assert got["faults"] == ["navigation"] and got["clean_text"] == table + "\n"
+
+
+def test_measures_equal_their_definitions():
+    rng = random.Random(3)
+    for _ in range(300):
+        text = "".join(rng.choice("ab#*$é |<\n\n\t\x0b\u00a0") for _ in range(rng.randrange(40)))
+        got = dict(zip([n for n, _ in line_rules.FIELDS], line_rules.clean(text)))
+        words = "".join(" " if c in " \t\n\x0b\x0c\r" else c for c in text).split(" ")
+        lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
+        assert got["n_words"] == sum(w != "" for w in words) and got["word_chars"] == sum(map(len, words))
+        assert got["n_symbols"] == sum(text.count(c) for c in "#*$%&|<>")
+        assert got["n_dup_lines"] == len(lines) - len(set(lines))
+
+
 def test_line_rules_on_odd_rows(odd_docs, no_docs):
     rows = {r["doc_id"]: r for r in line_rules.apply_line_rules(odd_docs).collect()}
     assert (rows[0]["n_words"], rows[0]["base_failed"], rows[0]["kept"]) == (0, True, False) and rows[6]["kept"]
