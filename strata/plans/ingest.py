@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -55,10 +56,10 @@ def ingest_from_specs(spark: SparkSession, specs: DataFrame, landing_root: str,
     def land(spec: dict) -> tuple[str, int | None, int | None]:
         run, start, error = bronze.LandingResult(0, 0, 0, None), dt.datetime.now(dt.timezone.utc), None
         try:
-            if _folder_exists(spark, f"{landing_root.rstrip('/')}/{spec['raw_path'].strip('/')}"):
-                run = bronze.land_files(spark, landing_root, spec_source(spec), f"{bronze_root.rstrip('/')}/{spec['entity']}", tolerance)
+            run = bronze.land_files(spark, landing_root, spec_source(spec), f"{bronze_root.rstrip('/')}/{spec['entity']}", tolerance)
         except Exception as e:  # told in the log and in the result
-            error = f"{type(e).__name__}: {e}"
+            if not _missing(e, f"{landing_root.rstrip('/')}/{spec['raw_path'].strip('/')}"):
+                error = f"{type(e).__name__}: {e}"
         outcomes.append(dict(pipeline_name="ingest_from_specs", layer="bronze", entity=spec["entity"], run_start=start,
                              run_end=dt.datetime.now(dt.timezone.utc), status="FAILED" if error else "SUCCESS",
                              rows_processed=None if error else run.rows_written, error_message=error))
@@ -72,14 +73,9 @@ def ingest_from_specs(spark: SparkSession, specs: DataFrame, landing_root: str,
     return spark.createDataFrame(landed, LANDED_TYPE)
 
 
-def _folder_exists(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).limit(1).count()
-        return True
-    except Exception as e:  # a missing folder means the source has not delivered yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return False
-        raise
+def _missing(error: Exception, folder: str) -> bool:
+    """Whether the error says that ``folder`` isn't there: its source has not delivered yet."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND" and folder.split(":", 1)[-1] in str(error)
 
 
 def resume_landing(spark: SparkSession, landing_root: str, bronze_path: str, raw_path: str = "landing/orders",

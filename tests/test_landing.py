@@ -152,3 +152,17 @@ def test_a_broken_source_does_not_stop_the_others(spark, tmp_path):
     assert got == [("bad", None, None), ("good", 1, 1), ("late", 0, 0)]
     log = {r["entity"]: (r["status"], r["rows_processed"]) for r in spark.read.parquet(f"{root}/audit").collect()}
     assert log == {"bad": ("FAILED", None), "good": ("SUCCESS", 1), "late": ("SUCCESS", 0)}
+
+
+def test_event_files_are_listed_once_a_run(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "landing" / "events"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text('[{"event_id": "1", "price": 1.50}, {"event_id": "2"}]')
+    listings = []
+    for name in ("list_files", "read_landed_folder"):
+        real = getattr(bronze, name)
+        monkeypatch.setattr(bronze, name, lambda *a, real=real, name=name: listings.append(name) or real(*a))
+    path = new_work_path(spark, "events")
+    assert bronze.land_events(spark, str(tmp_path), path).rows_written == 2
+    assert listings == ["list_files"]
+    assert sorted((r["event_id"], r["other_fields"]) for r in bronze.landed_rows(spark, path).collect()) == [("1", {"price": "1.50"}), ("2", None)]
