@@ -9,6 +9,7 @@ was written twice, by a batch that was stopped and ran again, is read once.
 """
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +48,8 @@ def hourly_counts_batch(table_path: str, lateness_hours: int = 2):
         spark = batch.sparkSession
         rows = (normalise_events(batch)
                 .where(valid_event(F.col("event_id"), F.col("user_id")) & F.col("event_timestamp").isNotNull())
-                .select("event_type", "event_timestamp", F.col("_ingestion_timestamp").alias("landed_at")))
+                .select("event_type", "event_timestamp", F.col("_ingestion_timestamp").alias("landed_at"))
+                .persist(StorageLevel.MEMORY_AND_DISK))  # the files are parsed once for both uses
         times = rows.groupBy("landed_at").agg(F.max("event_timestamp").alias("last_event"))
         if table_exists(spark, table_path):
             stored = read_table(spark, table_path).where(F.col(BATCH) < batch_id)
@@ -55,12 +57,15 @@ def hourly_counts_batch(table_path: str, lateness_hours: int = 2):
         counts = (_in_time(rows, times, lateness_hours)
                   .groupBy("landed_at", utc_hour_start(F.col("event_timestamp")).alias("window_start"), "event_type")
                   .agg(F.count(F.lit(1)).alias("events"), F.max("event_timestamp").alias("last_event")))
-        counts.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
+        try:
+            counts.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
+        finally:
+            rows.unpersist()
     return write
 
 
 def stream_hourly_event_counts(spark: SparkSession, landing_root: str, table_path: str, checkpoint: str,
-                               raw_path: str = "landing/events", max_files_per_trigger: int = 1000) -> StreamingQuery:
+                               raw_path: str = "landing/events", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count arriving events per UTC hour and event type, dropping rows more than two
     hours older than the greatest event time that landed earlier."""
     stream = stream_events_source(spark, landing_root, raw_path, max_files_per_trigger=max_files_per_trigger)

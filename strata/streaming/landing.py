@@ -14,6 +14,14 @@ from strata.sources.files import csv_options, json_records, read_table, text_sch
 
 #: Column that tells which micro-batch stored a row.
 BATCH = "_batch_id"
+#: How much a micro-batch reads by default. Each has a fixed cost, so many small files go into one.
+BATCH_BYTES = 1 << 30
+
+
+def _batch_limit(max_files: int | None) -> dict:
+    """Source options that end a micro-batch after ``max_files``, or else after BATCH_BYTES."""
+    return {"maxBytesPerTrigger": BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
+
 
 def _lineage(df: DataFrame, landing_root: str) -> DataFrame:
     base = landing_root.rstrip("/") + "/"
@@ -26,7 +34,7 @@ def _lineage(df: DataFrame, landing_root: str) -> DataFrame:
 
 
 def stream_events_source(spark: SparkSession, landing_root: str, raw_path: str = "landing/events",
-                         schema: StructType = EVENT_RECORD_SCHEMA, max_files_per_trigger: int = 1000) -> DataFrame:
+                         schema: StructType = EVENT_RECORD_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of the event JSON files arriving under ``raw_path``, oldest first, with lineage columns.
 
     The fields of ``schema`` are columns, null in files written before a field existed. Fields
@@ -35,7 +43,7 @@ def stream_events_source(spark: SparkSession, landing_root: str, raw_path: str =
     folder = landing_root.rstrip("/") + "/" + raw_path.strip("/")
     src = (spark.readStream.format("text").option("wholetext", "true")
            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-           .option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
+           .options(**_batch_limit(max_files_per_trigger)).load(folder))
     return json_records(_lineage(src, landing_root), schema)
 
 
@@ -52,11 +60,11 @@ def stream_bronze_events(spark: SparkSession, landing_root: str, bronze_path: st
 
 
 def stream_orders_source(spark: SparkSession, landing_root: str, raw_path: str = "landing/orders",
-                         max_files_per_trigger: int = 1000) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     folder = landing_root.rstrip("/") + "/" + raw_path.strip("/")
     src = (spark.readStream.format("csv").options(**csv_options(True)).schema(text_schema(ORDER_COLUMNS))
            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-           .option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
+           .options(**_batch_limit(max_files_per_trigger)).load(folder))
     return _lineage(src, landing_root)
 
 
@@ -92,7 +100,7 @@ def refresh_daily_sales(spark: SparkSession, table_path: str, daily_path: str, b
 
 def stream_orders_upsert(spark: SparkSession, landing_root: str, table_path: str, checkpoint: str,
                          raw_path: str = "landing/orders", daily_path: str | None = None,
-                         max_files_per_trigger: int = 1000) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert arriving order files into silver orders by ``order_id`` (latest landed
     wins); with ``daily_path``, also keep daily sales current for the days each batch
     touches."""
