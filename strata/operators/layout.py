@@ -9,6 +9,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from os.path import commonprefix
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +89,12 @@ def _order_keys(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 
 def _bucket(key: Column, bounds: Sequence[float]) -> Column:
-    """How many of the split points are at or below the value; 0 for NULL."""
-    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= key)), F.lit(0)) if bounds else F.lit(0)
+    """How many of the sorted split points are at or below the value, by binary search; 0 for NULL."""
+    @F.pandas_udf("int")
+    def place(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, keys, side="right"))
+
+    return F.when(key.isNotNull(), place(key)).otherwise(0) if bounds else F.lit(0)
 
 
 def interleave(a, b, bits: int):
@@ -115,7 +121,8 @@ def zorder_cluster(df: DataFrame, columns: Sequence[str], dst: str, rows_per_fil
     rows, *splits = df.select(a.alias("a"), b.alias("b")).agg(F.count(F.lit(1)), *[F.percentile_approx(c, shares, 20 * 2 ** bits) for c in "ab"]).first()
     bounds = [sorted(set(s or [])) for s in splits]
     files = max(1, -(-rows // rows_per_file))
-    keyed = df.withColumn("__z", interleave(_bucket(a, bounds[0]), _bucket(b, bounds[1]), bits))
+    placed = df.withColumns({"__a": _bucket(a, bounds[0]), "__b": _bucket(b, bounds[1])})  # once a row, not for every bit
+    keyed = placed.withColumn("__z", interleave(F.col("__a"), F.col("__b"), bits)).drop("__a", "__b")
     (keyed.repartitionByRange(files, "__z").sortWithinPartitions("__z").drop("__z")
      .write.mode("errorifexists").parquet(dst))
     return files

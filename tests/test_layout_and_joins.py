@@ -79,3 +79,10 @@ def test_sorted_marts_keep_their_order_in_storage(spark):
     assert got == sorted(got) and len(got) == 4
     events = spark.createDataFrame([("e", "u", t) for t in "aabbbcd"], "event_id string, user_id string, event_type string")
     assert [r["event_type"] for r in marts.sort_event_funnel(marts.event_funnel(events)).collect()] == ["b", "a", "c", "d"]
+
+
+def test_split_points_are_searched_once_a_row(spark):
+    rows = spark.createDataFrame([(None,), (0.5,), (1.0,), (2.5,), (9.0,)], "x double")
+    placed = rows.select(layout._bucket(F.col("x"), [1.0, 2.0, 3.0]).alias("n"))
+    assert [r["n"] for r in placed.collect()] == [0, 0, 1, 2, 3]
+    assert "lambda" not in placed._jdf.queryExecution().toString()  # no walk through all split points
