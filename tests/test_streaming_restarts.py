@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import marts
 from strata.sources.workspace import new_work_path
-from strata.streaming import counts, landing
+from strata.streaming import counts, dedup, landing, sessions
 
 ORDERS = "order_id string, customer_id string, order_date string, product_name string, amount string, status string, _ingestion_timestamp timestamp"
 EVENTS = "event_id string, user_id string, event_type string, page_url string, event_timestamp string, session_id string, _ingestion_timestamp timestamp"
@@ -56,3 +56,30 @@ def test_hourly_counts_are_the_same_however_batches_are_cut_or_repeated(spark):
             for _ in range(2):
                 write(spark.createDataFrame(rows[a:b], EVENTS), i)
         assert sorted(map(tuple, counts.current_counts(spark, table).collect())) == want
+
+
+def test_first_arrivals_are_the_same_however_batches_are_cut_or_repeated(spark):
+    # Landing hours of each id. "b" comes back after exactly seven days, "c" an hour later than that,
+    # and each repeat of "d" extends the time in which it is dropped.
+    landed = [("a", 0), ("a", 0), ("b", 0), ("c", 0), ("d", 0), ("d", 100), ("b", 168), ("c", 169), ("d", 200), ("d", 369)]
+    rows = [event(key, 0, hour) for key, hour in sorted(landed, key=lambda r: r[1])]
+    want = [("a", 0), ("b", 0), ("c", 0), ("c", 169), ("d", 0), ("d", 369)]
+    for cuts in ([0, 10], [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10], [0, 6, 10]):
+        table = new_work_path(spark, "first")
+        write = dedup.dedup_events_batch(table)
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            for _ in range(2):
+                write(spark.createDataFrame(rows[a:b], EVENTS), i)
+        hours = F.timestamp_diff("HOUR", F.lit(DAY), "landed_at")
+        assert sorted(map(tuple, dedup.deduped_events(spark, table).select("event_id", hours).collect())) == want
+
+
+@pytest.mark.parametrize("stream", [counts.stream_hourly_event_counts, dedup.stream_dedup_events, sessions.stream_session_windows])
+def test_many_small_files_are_read_in_one_batch(spark, tmp_path, stream):
+    folder = tmp_path / "landing" / "events"
+    folder.mkdir(parents=True)
+    for i in range(1001):
+        (folder / f"{i}.json").write_text(f'[{{"event_id": "e{i}", "user_id": "u", "event_timestamp": "2025-03-01T00:00:00Z"}}]')
+    query = stream(spark, str(tmp_path), new_work_path(spark, "out"), new_work_path(spark, "ckpt"))
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
