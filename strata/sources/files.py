@@ -25,6 +25,8 @@ SMALL_FILE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
     # The places of a file's blocks would be most of its entry.
     "spark.sql.sources.ignoreDataLocality": "true",
+    # By default a task gets 32 small files at most, so tasks would be as many as a thirtieth of the files.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
 }
 
 
