@@ -11,6 +11,7 @@ from strata.operators.cleanse import ORDER_COLUMNS, clean_orders
 from strata.operators.dedup import latest_per_key
 from strata.plans.bronze import EVENT_RECORD_SCHEMA
 from strata.sources.files import csv_options, json_records, read_table, text_schema
+from strata.sources.workspace import new_work_path
 
 #: Column that tells which micro-batch stored a row.
 BATCH = "_batch_id"
@@ -84,17 +85,32 @@ def orders_upsert_batch(table_path: str, daily_path: str | None = None):
     return write
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions.drop(BATCH), ["order_id"], "landed_at")
+
+
 def refresh_daily_sales(spark: SparkSession, table_path: str, daily_path: str, batch_id: int) -> None:
     """Recompute the days that a stored batch touched and upsert them into the daily table.
 
     Touched are the days of all versions, old and new, of the batch's orders. They are
-    bounded by the calendar, so they are broadcast to select rows. A day without completed
-    orders left keeps its last values.
+    bounded by the calendar, so they are broadcast to select rows. Of the whole history only ids
+    and days are shuffled; whole rows just for those days, and for orders that changed their day,
+    since a version elsewhere may be their latest. A day without completed orders left keeps its
+    last values.
     """
-    versions = read_table(spark, table_path)
-    touched = versions.where(F.col(BATCH) == batch_id).select("order_id")
-    days = versions.join(touched, "order_id", "left_semi").select("order_date").where("order_date is not null").distinct()
-    fresh = marts.daily_sales(current_orders(spark, table_path).join(F.broadcast(days), "order_date", "left_semi"))
+    versions, day = read_table(spark, table_path), F.col("order_date")
+    path = new_work_path(spark, "order_days")
+    versions.groupBy("order_id").agg(
+        F.bool_or(F.col(BATCH) == batch_id).alias("new"), F.min(day).alias("day"),
+        (F.coalesce(F.min(day) != F.max(day), F.lit(False)) | (F.bool_or(day.isNull()) & F.min(day).isNotNull())).alias("moved"),
+    ).where("new or moved").write.parquet(path)
+    orders = read_table(spark, path)
+    seen = orders.where("new").select(F.col("day").alias("order_date")).unionByName(
+        versions.join(orders.where("new and moved"), "order_id", "left_semi").select("order_date"))
+    days = F.broadcast(seen.where("order_date is not null").distinct())
+    elsewhere = versions.join(orders.where("moved"), "order_id", "left_semi").join(days, "order_date", "left_anti")
+    rows = versions.join(days, "order_date", "left_semi").unionByName(elsewhere).select(*versions.columns)
+    fresh = marts.daily_sales(_latest(rows).join(days, "order_date", "left_semi"))
     fresh.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(daily_path)
 
 
@@ -111,7 +127,7 @@ def stream_orders_upsert(spark: SparkSession, landing_root: str, table_path: str
 
 def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest version of every order that :func:`stream_orders_upsert` has stored."""
-    return latest_per_key(read_table(spark, table_path).drop(BATCH), ["order_id"], "landed_at")
+    return _latest(read_table(spark, table_path))
 
 
 def current_daily_sales(spark: SparkSession, daily_path: str) -> DataFrame:

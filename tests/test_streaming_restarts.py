@@ -38,6 +38,21 @@ def test_orders_and_daily_sales_survive_a_stop_between_their_writes(spark, monke
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and got.count() == 3
 
 
+def test_a_refresh_takes_whole_rows_of_touched_days_only(spark, monkeypatch):
+    table, daily = new_work_path(spark, "orders"), new_work_path(spark, "daily")
+    write = landing.orders_upsert_batch(table, daily)
+    # "moved" leaves day 1 for day 2, and "undated" loses its day; the last batch touches neither of them.
+    write(spark.createDataFrame([order(k, 1, "1.00", 0) for k in ("moved", "undated", "stays")] + [order(f"far{i}", 9, "1.00", 0) for i in range(5)], ORDERS), 0)
+    write(spark.createDataFrame([order("moved", 2, "1.00", 1), ("undated", "C1", None, "lamp", "1.00", "COMPLETED", DAY + dt.timedelta(hours=1))], ORDERS), 1)
+    taken, latest = [], landing._latest
+    with monkeypatch.context() as m:
+        m.setattr(landing, "_latest", lambda rows: taken.append({r[0] for r in rows.select("order_id").collect()}) or latest(rows))
+        write(spark.createDataFrame([order("new", 1, "1.00", 2)], ORDERS), 2)
+    assert taken == [{"moved", "undated", "stays", "new"}]
+    got = {r["sales_date"].day: r["total_orders"] for r in landing.current_daily_sales(spark, daily).collect()}
+    assert got == {1: 2, 2: 1, 9: 5}
+
+
 def event(key, minute, hour, kind="page_view"):
     at = DAY + dt.timedelta(minutes=minute)
     return key, "U1", kind, "/", at.strftime("%Y-%m-%dT%H:%M:%SZ"), "S1", DAY + dt.timedelta(hours=hour)
