@@ -37,6 +37,7 @@ def _keep_out(spark: SparkSession, old: str, new: str, rows: DataFrame, gone: Co
 
     Its file lists name all files of ``old``, withdrawn ones too, so that none of them lands again.
     """
+    as_stored = set(partitions) - {landing.BATCH} <= set(rows.columns)
     if landing.BATCH not in rows.columns:  # a table that wasn't landed here: all its files are one batch
         rows = rows.withColumn(landing.BATCH, F.lit("b0"))
     if landing.INGESTION_DATE in partitions:
@@ -44,7 +45,7 @@ def _keep_out(spark: SparkSession, old: str, new: str, rows: DataFrame, gone: Co
     listed = landing.listed_files(spark, old)
     held = rows.groupBy(F.col("_source_file").alias("path")).agg(F.min(INGESTED_AT).alias("modified"))
     files = listed.select("path", "modified").unionByName(held.join(listed, "path", "left_anti"))
-    overwrite_table(rows.where(~gone), new, partitions)
+    overwrite_table(rows.where(~gone), new, partitions, as_stored=as_stored)
     kept = [r[0] for r in read_table(spark, new).select(landing.BATCH).distinct().collect()]
     journal.note(spark, landing.batches_path(new), [landing.begin_batch(spark, new, files), *kept], "done")
 

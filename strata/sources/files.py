@@ -225,15 +225,17 @@ def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Se
     writer.parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), only_partitions: bool = False) -> int:
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), only_partitions: bool = False,
+                    as_stored: bool = False) -> int:
     """Write ``df`` as the whole table at ``path``; returns its rows, counted as they are written.
 
     With ``partition_by``, rows are first shuffled by the partition columns so each table
     partition gets few files. ``only_partitions`` replaces just the partitions that ``df`` has
-    rows for and leaves the files of all others alone.
+    rows for and leaves the files of all others alone. ``as_stored`` saves the shuffle for rows that come
+    straight from a table with the same partitions, whose files hold one partition each.
     """
     counted = Observation()
-    if partition_by:
+    if partition_by and not as_stored:
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
