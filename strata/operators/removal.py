@@ -17,7 +17,7 @@ from strata.sources.workspace import new_work_path
 
 #: The boolean column that marks the rows to remove.
 GONE = "__gone"
-_FOLDER = "__folder"
+_FILE, _FOLDER = "__file", "__folder"
 
 
 def _swap(spark: SparkSession, path: str, staged: str, partition_by: Sequence[str], emptied: Sequence[str], some_left: bool) -> None:
@@ -43,10 +43,11 @@ def remove_rows(spark: SparkSession, path: str, mark: Callable[[DataFrame], Data
     of the folders that change must fit the driver; the table's other folders aren't read twice.
     """
     finish_removals(spark, path)
-    file = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))  # a plus sign is no space here
-    folder = F.url_decode(F.regexp_extract(file, "^(.*)/[^/]*$", 1))
-    found = mark(read_table(spark, path, merge_schema=True).withColumn(_FOLDER, folder)).groupBy(_FOLDER).agg(
-        F.count_if(GONE).alias("gone"), F.count_if(~F.col(GONE)).alias("left")).where("gone > 0").collect()
+    files = mark(read_table(spark, path, merge_schema=True).withColumn(_FILE, F.col("_metadata.file_path"))).groupBy(_FILE).agg(
+        F.count_if(GONE).alias("gone"), F.count_if(~F.col(GONE)).alias("left"))
+    file = F.replace(F.col(_FILE), F.lit("+"), F.lit("%2B"))  # a plus sign is no space here
+    folder = F.url_decode(F.regexp_extract(file, "^(.*)/[^/]*$", 1))  # once a file, not for every row
+    found = files.groupBy(folder.alias(_FOLDER)).agg(F.sum("gone").alias("gone"), F.sum("left").alias("left")).where("gone > 0").collect()
     if not found:
         return 0
     touched = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*[r[_FOLDER] for r in found])
