@@ -166,3 +166,10 @@ def test_event_files_are_listed_once_a_run(spark, tmp_path, monkeypatch):
     assert bronze.land_events(spark, str(tmp_path), path).rows_written == 2
     assert listings == ["list_files"]
     assert sorted((r["event_id"], r["other_fields"]) for r in bronze.landed_rows(spark, path).collect()) == [("1", {"price": "1.50"}), ("2", None)]
+
+
+def test_text_in_files_without_numbers_stays_as_it_is(spark, tmp_path):
+    put(tmp_path, "landing/events/1.json", r'[{"event_id": "\u0001a", "page_url": "/1, 2]"}]', 1_735_700_000)  # made up for the test
+    path = new_work_path(spark, "events")
+    bronze.land_events(spark, str(tmp_path), path)
+    assert [(r["event_id"], r["page_url"]) for r in bronze.landed_rows(spark, path).collect()] == [("\x01a", "/1, 2]")]
