@@ -15,7 +15,7 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 def parse_iso_date(c: Column) -> Column:
     """DATE for text that is exactly ``yyyy-MM-dd`` and a real calendar day, else NULL."""
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_iso_timestamp(c: Column) -> Column:

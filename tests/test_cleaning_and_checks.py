@@ -139,3 +139,12 @@ def test_empty_input_gives_empty_gold(spark):
     assert marts.customer_summary(empty).count() == 0
     rep = quality.null_report(empty, ["order_id", "order_date"]).collect()
     assert [r["null_count"] for r in rep] == [0, 0]
+
+
+def test_keys_that_begin_alike_are_sorted_by_a_number(spark, capsys):
+    rows = spark.createDataFrame([("ORD-1", 1, "a"), ("ORD-1", 2, "b"), (None, 1, "c"), (None, 3, "d")], "k string, t int, v string")
+    latest = latest_per_key(rows, ["k"], "t")
+    assert {tuple(r) for r in latest.collect()} == {("ORD-1", 2, "b"), (None, 3, "d")}
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "Sort [" in plan and "Sort [k#" not in plan
