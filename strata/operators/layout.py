@@ -22,6 +22,8 @@ from strata.sources.workspace import new_work_path
 
 #: Folder name of a partition whose value is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Stored bytes that a task of a compaction rewrites, about. In memory they take several times as much.
+TASK_BYTES = 32 * 1024 * 1024
 
 
 def partition_sizes(spark: SparkSession, path: str, partition_cols: Sequence[str], target_file_bytes: int = 0) -> DataFrame:
@@ -43,7 +45,8 @@ def compact_table(spark: SparkSession, src: str, dst: str, partition_cols: Seque
     Rows are spread over a partition's files by a hash, so a large partition is written by
     several tasks. Their number follows from the bytes at ``src``, which may shrink when small
     files become large ones. Partitions that got several small files for that reason are
-    written again with fewer, sized by what they take at ``dst``.
+    written again with fewer, sized by what they take at ``dst``. The number of tasks grows with the
+    table, so that none has to hold more of a larger one.
     """
     df = read_table(spark, src)
     keys = [f"__p_{c}" for c in partition_cols]
@@ -51,16 +54,18 @@ def compact_table(spark: SparkSession, src: str, dst: str, partition_cols: Seque
     fitting = F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(1.1 * target_file_bytes)))
 
     def rewrite(files: DataFrame, mode: str) -> None:
+        stored = files.agg(F.sum("bytes")).first()[0] or 0
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-stored // TASK_BYTES))
         # One row per table partition: bounded by the folders of the table.
         spread = keyed.join(F.broadcast(files), keys).withColumn("__s", F.pmod(F.xxhash64(*df.columns), F.col("__k")))
-        (spread.repartition(*partition_cols, "__s").select(*df.columns).write.mode(mode)
+        (spread.repartition(tasks, *partition_cols, "__s").select(*df.columns).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(dst))
 
-    rewrite(partition_sizes(spark, src, partition_cols).select(*keys, fitting.alias("__k")), "errorifexists")
+    rewrite(partition_sizes(spark, src, partition_cols).select(*keys, "bytes", fitting.alias("__k")), "errorifexists")
     while True:
         written = partition_sizes(spark, dst, partition_cols, target_file_bytes).where("small > 1")
         path = new_work_path(spark, "compaction")
-        written.select(*keys, F.least(fitting, F.col("files") - 1).alias("__k")).write.parquet(path)
+        written.select(*keys, "bytes", F.least(fitting, F.col("files") - 1).alias("__k")).write.parquet(path)
         again = read_table(spark, path)
         if again.isEmpty():
             return

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,27 @@ def expect_small_files(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+#: Session settings under which a task sorts or joins a small share of a table, however large the table is.
+EVEN_SHARE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
+    # Small shares are merged again once their sizes are known.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+}
+
+
+@contextmanager
+def even_shares(spark: SparkSession) -> Iterator[None]:
+    """Let what runs in the ``with`` block use more tasks for larger tables, not larger tasks."""
+    before = {name: spark.conf.get(name, None) for name in EVEN_SHARE_SETTINGS}
+    try:
+        for name, value in EVEN_SHARE_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _since(modified: int | None) -> dict:
     """Reader options that skip files modified before a time in epoch seconds."""
     if modified is None:

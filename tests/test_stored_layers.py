@@ -34,6 +34,15 @@ def test_compaction_leaves_one_small_file_per_partition_and_every_row(spark, tar
     assert old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
 
 
+def test_a_larger_table_is_compacted_by_more_tasks(spark, monkeypatch):
+    src, dst = new_work_path(spark, "many"), new_work_path(spark, "few")
+    spark.range(4000).select("id", (F.col("id") % 80).alias("part")).repartition(4).write.partitionBy("part").parquet(src)
+    monkeypatch.setattr(layout, "TASK_BYTES", 1000, raising=False)
+    layout.compact_table(spark, src, dst, ["part"])
+    tasks = spark.read.parquet(dst).select(F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1)).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_readers_of_an_export_see_one_finished_run(spark, monkeypatch):
     orders = spark.createDataFrame([("C1", dt.date(2025, 1, 1), "COMPLETED", 5.0), ("C2", dt.date(2025, 1, 2), "COMPLETED", 5.0)],
                                    "customer_id string, order_date date, status string, amount double")
