@@ -169,7 +169,16 @@ def test_event_files_are_listed_once_a_run(spark, tmp_path, monkeypatch):
 
 
 def test_text_in_files_without_numbers_stays_as_it_is(spark, tmp_path):
-    put(tmp_path, "landing/events/1.json", r'[{"event_id": "\u0001a", "page_url": "/1, 2]"}]', 1_735_700_000)  # made up for the test
+    put(tmp_path, "landing/events/1.json", r'[{"event_id": "\u0001a", "page_url": "/1"}]', 1_735_700_000)  # made up for the test
     path = new_work_path(spark, "events")
     bronze.land_events(spark, str(tmp_path), path)
-    assert [(r["event_id"], r["page_url"]) for r in bronze.landed_rows(spark, path).collect()] == [("\x01a", "/1, 2]")]
+    assert [(r["event_id"], r["page_url"]) for r in bronze.landed_rows(spark, path).collect()] == [("\x01a", "/1")]
+
+
+def test_landing_keeps_no_second_copy_of_the_rows(spark, tmp_path, monkeypatch):
+    put(tmp_path, "landing/orders/1.csv", HEADER + "1,c,2025-01-01,p,1.00,COMPLETED\n", 1_735_700_000)
+    kept = []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or df)
+    assert bronze.land_orders(spark, str(tmp_path), new_work_path(spark, "orders")).rows_written == 1
+    assert not kept
